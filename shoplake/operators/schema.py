@@ -12,7 +12,8 @@ class MissingColumnError(ValueError):
     """A declared column is absent from the table being typed."""
 
 
-def _convert(column: str, kind: str, source_type: str):
+def conversion(column: str, kind: str, source_type: str):
+    """The expression that converts ``column`` (of ``source_type``) to ``kind``."""
     c = F.col(column)
     if kind == "int":
         # Integers already typed by a JSON reader are narrowed, text goes through the rule.
@@ -37,4 +38,4 @@ def apply_schema(df: DataFrame, schema) -> DataFrame:
     missing = [c for c, _ in schema if c not in types]
     if missing:
         raise MissingColumnError(f"columns {missing} are declared but missing; table has {df.columns}")
-    return df.withColumns({c: _convert(c, kind, types[c]) for c, kind in schema})
+    return df.withColumns({c: conversion(c, kind, types[c]) for c, kind in schema})

@@ -55,13 +55,20 @@ class Snapshot:
             return feed.silver_oos(self.replies)
         return silver_table(self.landed(table), table)
 
-    def fct_oos(self) -> DataFrame:
+    def oos_day(self) -> DataFrame:
+        """Silver records of the fact's run date, without the run_date column."""
         silver = self.silver(OOS)
         if self.run_date is not None:
-            return feed.fct_oos_for(silver, self.run_date)
-        newest = self.replies.agg(F.max("run_date").alias("_newest"))
-        day = silver.join(newest, silver["run_date"] == newest["_newest"], "left_semi").drop("run_date")
-        return feed.type_oos(day)
+            return silver.where(F.col("run_date") == F.lit(self.run_date).cast("date")).drop("run_date")
+        newest = self.replies.agg(F.max("run_date")).scalar()
+        return silver.where(F.col("run_date") == newest).drop("run_date")
+
+    def fct_oos(self) -> DataFrame:
+        return feed.type_oos(self.oos_day())
+
+    def silver_behind(self, name: str) -> DataFrame:
+        """The silver rows a warehouse table is typed from."""
+        return self.oos_day() if name == "fct_oos" else self.silver(WAREHOUSE_TABLES[name].source)
 
     def table(self, name: str) -> DataFrame:
         if name == "fct_oos":
