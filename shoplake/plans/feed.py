@@ -7,13 +7,16 @@ by ``reply_id`` (one shuffle on reply_id, partial aggregation first).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.catalog import WAREHOUSE_TABLES
 from shoplake.functions import feed as J
 from shoplake.operators.cleaning import distinct_rows
 from shoplake.operators.schema import apply_schema
+from shoplake.plans.reference_sql import RECORDS_SQL, REPLY_CHECK_SQL
+from shoplake.session import new_work_dir
+from shoplake.sources.snapshot import read_feed_replies
 
 RECORD_COLUMNS = ["product_id", "date", "note"]
 
@@ -98,6 +101,86 @@ def fct_oos_for(silver: DataFrame, run_date) -> DataFrame:
     return type_oos(day)
 
 
-def latest_run_date(replies: DataFrame):
-    """The newest run date of the feed as a Column-valued scalar subquery target."""
-    return replies.agg(F.max("run_date").alias("run_date"))
+def utc_date(ts: F.Column) -> F.Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def late_records(replies: DataFrame) -> DataFrame:
+    """Per run date: accepted replies, late ones, distinct records, and records only late replies carried.
+
+    A reply is late when the UTC date it was fetched is after its run date.
+    """
+    r = distinct_replies(replies)
+    ok = r.where(J.reply_reason(F.col("status"), F.col("body")) == J.OK).withColumn(
+        "late", utc_date(F.col("fetched_at")) > F.col("run_date")
+    )
+    per_date = ok.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("n_replies"), F.count_if("late").alias("n_late_replies")
+    )
+    elements = ok.select("run_date", "late", F.explode(J.elements(J.parsed(F.col("body")))).alias("e"))
+    recs = records_of(elements, ["run_date", "late"])
+    per_record = recs.groupBy("run_date", *RECORD_COLUMNS).agg(F.bool_and("late").alias("late_only"))
+    rec_counts = per_record.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if("late_only").alias("n_late_only")
+    )
+    joined = per_date.join(rec_counts, "run_date", "left")
+    return joined.select(
+        "run_date", "n_replies", "n_late_replies",
+        F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
+        F.coalesce("n_late_only", F.lit(0)).cast("bigint").alias("n_late_only"),
+    )
+
+
+def oos_reply_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed reply classified as accepted or rejected, with the reason."""
+    return validate_replies(read_feed_replies(spark, folder))
+
+
+def oos_reply_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record of an accepted reply, copies kept, with reply provenance."""
+    return reply_records(read_feed_replies(spark, folder))
+
+
+def late_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date, how much of the feed arrived late and which records only late replies carried."""
+    return late_records(read_feed_replies(spark, folder))
+
+
+def fct_oos_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-stock history keyed by (product, date), upserted into a persisted store.
+
+    Every run date's typed records are merged into a history state under a
+    fresh folder of the shared work area; the merge is a set union of run
+    dates per pair, so merging the dates together equals merging them one
+    by one in any order.  Returns the published history read back from it.
+    """
+    from shoplake.plans.history import HistoryStore, day_pairs
+
+    store = HistoryStore(spark, new_work_dir(spark, "oos-history") + "/state")
+    store.upsert(day_pairs(silver_oos(read_feed_replies(spark, folder))))
+    return store.history()
+
+
+# ---- the feed queries stated in SQL over the raw tables ----------------------------------
+
+OOS_REPLY_VALIDATION_SQL = f"""
+SELECT reply_id, run_date, status, reason = 'ok' AS accepted, reason,
+  CASE WHEN reason <> 'ok' THEN NULL WHEN json_type(body) = 'ARRAY' THEN CAST(json_array_length(body) AS BIGINT)
+       ELSE 1 END AS n_records
+FROM ({REPLY_CHECK_SQL})"""
+
+OOS_REPLY_RECORDS_SQL = RECORDS_SQL
+
+LATE_FEED_RECORDS_SQL = f"""
+WITH ok AS (SELECT *, CAST(timezone('UTC', fetched_at) AS DATE) > run_date AS late
+            FROM ({REPLY_CHECK_SQL}) WHERE reason = 'ok'),
+recs AS (SELECT r.run_date, r.product_id, r.date, r.note, ok.late
+         FROM ({RECORDS_SQL}) r JOIN ok USING (reply_id)),
+per_record AS (SELECT run_date, product_id, date, note, bool_and(late) AS late_only
+               FROM recs GROUP BY run_date, product_id, date, note)
+SELECT o.run_date, o.n_replies, o.n_late_replies, coalesce(p.n_records, 0) AS n_records,
+       coalesce(p.n_late_only, 0) AS n_late_only
+FROM (SELECT run_date, count(*) AS n_replies, count(*) FILTER (WHERE late) AS n_late_replies FROM ok GROUP BY run_date) o
+LEFT JOIN (SELECT run_date, count(*) AS n_records, count(*) FILTER (WHERE late_only) AS n_late_only
+           FROM per_record GROUP BY run_date) p USING (run_date)"""
