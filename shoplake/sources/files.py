@@ -87,10 +87,14 @@ def json_lines_sink(lines: DataFrame, path: str) -> None:
 def json_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON lines as one VARIANT column ``v`` per line, with no schema inference.
 
-    Keys and values are kept as sent (integers beyond 32 bits, extra keys),
-    and the reader never runs an inference pass over the data.
+    Keys and values are kept as sent (integers beyond 32 bits, extra keys)
+    and no inference pass runs over the data.  Lines are read as text and
+    parsed with ``try_parse_json``, which also keeps partition columns such
+    as ``run_date`` intact; an unparsable line gives a NULL ``v``.
     """
-    return spark.read.option("singleVariantColumn", "v").json(path)
+    lines = spark.read.text(path)
+    others = [c for c in lines.columns if c != "value"]
+    return lines.select(F.try_parse_json("value").alias("v"), *others)
 
 
 def parquet_sink(df: DataFrame, path: str) -> None:
