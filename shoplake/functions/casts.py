@@ -51,12 +51,30 @@ def to_int_rule(text: Column) -> Column:
 
 
 def cast_int(c: Column | str) -> Column:
-    """Convert text to a 32-bit integer by the integer rule (NULL when it does not apply)."""
-    return to_int_rule(strip_whitespace(c))
+    """Convert text to a 32-bit integer by the integer rule (NULL when it does not apply).
+
+    Plain integer text (the common case) is handled by ``try_cast`` alone;
+    only text with a '.' goes through the regular-expression path, which
+    truncates the fraction.  ``coalesce`` stops at the first non-NULL value,
+    so clean values never pay for the expressions.
+    """
+    x = _col(c)
+    return F.coalesce(x.try_cast("int"), F.when(x.contains("."), to_int_rule(strip_whitespace(x))))
 
 
 def cast_date(c: Column | str) -> Column:
-    """Convert text to a date by the date rule (NULL when it does not apply)."""
+    """Convert text to a date by the date rule (NULL when it does not apply).
+
+    ``try_cast`` implements the rule for text that starts with a four-digit
+    year followed by '-' or the end; one anchored pattern guards it against
+    the forms it would accept beyond the rule (signed or longer years).
+    """
+    x = _col(c)
+    return F.when(x.rlike(r"^[ \t\n\r\f\x0B]*[0-9]{4}(-|[ \t\n\r\f\x0B]*$)"), x.try_cast("date"))
+
+
+def cast_date_by_pattern(c: Column | str) -> Column:
+    """The date rule written out with patterns only (reference form of :func:`cast_date`)."""
     text = strip_whitespace(c)
     full = F.regexp_extract(text, _FULL_DATE, 1)
     partial = F.regexp_extract(text, _PARTIAL_DATE, 1)

@@ -25,6 +25,8 @@ DATE_CASES = {
     "2021-07-15 junk": dt.date(2021, 7, 15), "2021-02-30": None, "15.07.2021": None,
     "20210715": None, "2021/07/15": None, "unknown": None, "": None, "04.02.2026": None,
     "2026/02/04": None, "2021-13-01": None, "2021-07-15x": None, "2021-07 junk": None,
+    "+2021-07-15": None, "12021-07-15": None, "-2021-07-15": None, "2021-7-5T": dt.date(2021, 7, 5),
+    "2021-07-15\tX": None, "\t2021-07-15\n": dt.date(2021, 7, 15), "2021-": None, "2021-07-": None,
 }
 
 
