@@ -81,7 +81,3 @@ def cast_date_by_pattern(c: Column | str) -> Column:
     iso = F.when(full != "", full).when(partial != "", partial)
     return iso.try_cast("date")
 
-
-def cast_bigint_to_int(c: Column | str) -> Column:
-    """Narrow a 64-bit integer to 32 bits; values outside the range become NULL."""
-    return _col(c).try_cast("int")
