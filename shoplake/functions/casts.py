@@ -71,13 +71,3 @@ def cast_date(c: Column | str) -> Column:
     """
     x = _col(c)
     return F.when(x.rlike(r"^[ \t\n\r\f\x0B]*[0-9]{4}(-|[ \t\n\r\f\x0B]*$)"), x.try_cast("date"))
-
-
-def cast_date_by_pattern(c: Column | str) -> Column:
-    """The date rule written out with patterns only (reference form of :func:`cast_date`)."""
-    text = strip_whitespace(c)
-    full = F.regexp_extract(text, _FULL_DATE, 1)
-    partial = F.regexp_extract(text, _PARTIAL_DATE, 1)
-    iso = F.when(full != "", full).when(partial != "", partial)
-    return iso.try_cast("date")
-

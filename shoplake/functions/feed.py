@@ -24,8 +24,15 @@ REQUIRED_KEYS = ("product_id", "date")
 
 
 def parsed(body: Column) -> Column:
-    """The body as a VARIANT, or NULL when it is NULL or not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT, or NULL when it is NULL or not valid JSON.
+
+    The parser stops after the first value and ignores what follows it.  A body
+    is therefore also parsed as the only element of an array and as the value
+    of a key; text after the value breaks at least one of the two.
+    """
+    element = _as_array(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when((F.size(element) == 1) & keyed.isNotNull(), F.try_parse_json(body))
 
 
 def _as_array(v: Column) -> Column:

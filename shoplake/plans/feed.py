@@ -7,7 +7,7 @@ by ``reply_id`` (one shuffle on reply_id, partial aggregation first).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.catalog import WAREHOUSE_TABLES
@@ -16,7 +16,7 @@ from shoplake.operators.cleaning import distinct_rows
 from shoplake.operators.schema import apply_schema
 from shoplake.plans.reference_sql import RECORDS_SQL, REPLY_CHECK_SQL
 from shoplake.session import new_work_dir
-from shoplake.sources.snapshot import read_feed_replies
+from shoplake.sources.snapshot import read_feed_replies, read_raw
 
 RECORD_COLUMNS = ["product_id", "date", "note"]
 
@@ -95,12 +95,6 @@ def type_oos(silver: DataFrame) -> DataFrame:
     return apply_schema(silver, WAREHOUSE_TABLES["fct_oos"].schema)
 
 
-def fct_oos_for(silver: DataFrame, run_date) -> DataFrame:
-    """``product_id, date, note`` of one run date's silver records, typed."""
-    day = silver.where(F.col("run_date") == F.lit(run_date).cast("date")).drop("run_date")
-    return type_oos(day)
-
-
 def utc_date(ts: F.Column) -> F.Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
@@ -184,3 +178,41 @@ SELECT o.run_date, o.n_replies, o.n_late_replies, coalesce(p.n_records, 0) AS n_
 FROM (SELECT run_date, count(*) AS n_replies, count(*) FILTER (WHERE late) AS n_late_replies FROM ok GROUP BY run_date) o
 LEFT JOIN (SELECT run_date, count(*) AS n_records, count(*) FILTER (WHERE late_only) AS n_late_only
            FROM per_record GROUP BY run_date) p USING (run_date)"""
+
+
+def read_fetch_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests sent to the out-of-stock API, answered or not."""
+    return read_raw(spark, folder, "oos_fetch_log")
+
+
+def fetch_attempts(log: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per requested date: attempts, failures, and attempts needed up to the first usable reply.
+
+    An attempt is usable if its reply is accepted.  Requests logged twice count once.
+    """
+    usable = validate_replies(replies).where("accepted").select("reply_id", F.lit(True).alias("usable"))
+    attempts = log.dropDuplicates(["request_id"]).join(usable, "reply_id", "left").withColumn(
+        "number", F.row_number().over(Window.partitionBy("run_date").orderBy("requested_at", "request_id"))
+    )
+    return attempts.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.count_if(F.col("usable").isNull()).alias("n_failed"),
+        F.min(F.when(F.col("usable"), F.col("number"))).cast("bigint").alias("attempts_needed"),
+        F.coalesce(F.bool_or("usable"), F.lit(False)).alias("has_reply"),
+    )
+
+
+def feed_fetch_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each date had to be requested before the API gave a usable reply."""
+    return fetch_attempts(read_fetch_log(spark, folder), read_feed_replies(spark, folder))
+
+
+FEED_FETCH_RETRIES_SQL = f"""
+WITH a AS (
+  SELECT l.run_date, r.reply_id IS NOT NULL AS usable,
+    row_number() OVER (PARTITION BY l.run_date ORDER BY l.requested_at, l.request_id) AS number
+  FROM (SELECT DISTINCT * FROM oos_fetch_log) l
+  LEFT JOIN (SELECT DISTINCT reply_id FROM ({REPLY_CHECK_SQL}) WHERE reason = 'ok') r ON l.reply_id = r.reply_id)
+SELECT run_date, count(*) AS n_attempts, count(*) FILTER (WHERE NOT usable) AS n_failed,
+  min(number) FILTER (WHERE usable) AS attempts_needed, bool_or(usable) AS has_reply
+FROM a GROUP BY run_date"""

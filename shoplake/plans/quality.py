@@ -248,13 +248,17 @@ def approx_key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     return _union(parts)
 
 
+# Small groups are exact up to hash collisions, which 2 ** 14 registers make rare.
+CLIENT_SKETCH_BITS = 14
+
+
 def approx_distinct_clients_per_store_month(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buying clients per store and month, with exact line counts."""
     fct = Snapshot(spark, folder).table("fct_orders")
     lines = fct.where(F.col("store_id").isNotNull() & F.col("client_id").isNotNull() & F.col("order_date").isNotNull())
     return lines.groupBy("store_id", F.trunc("order_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.approx_count_distinct("client_id", SKETCH_RSD).alias("approx_clients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_id", CLIENT_SKETCH_BITS)).alias("approx_clients"),
     )
 
 

@@ -20,6 +20,7 @@ from shoplake.plans.reference_sql import FCT_OOS_ALL_DATES_SQL, typed_sql
 from shoplake.plans.warehouse import Snapshot
 
 TOP_N = 10
+ONLINE_STORE_TYPE = 4
 
 
 def _sum_quantity() -> F.Column:
@@ -39,13 +40,20 @@ def with_product_attributes(fct: DataFrame, dim_products: DataFrame, attributes:
 
 
 def quantity_by_day_and_department(fct: DataFrame, dim_products: DataFrame) -> DataFrame:
-    lines = with_product_attributes(fct, dim_products, ["department_id"])
-    return lines.groupBy("order_date", "department_id").agg(_n_lines(), _sum_quantity())
+    per_product = fct.groupBy("order_date", "product_id").agg(_n_lines(), _sum_quantity())
+    return (
+        with_product_attributes(per_product, dim_products, ["department_id"])
+        .groupBy("order_date", "department_id")
+        .agg(F.sum("n_lines").alias("n_lines"), F.sum("total_quantity").alias("total_quantity"))
+    )
 
 
 def quantity_by_store_attributes(fct: DataFrame, dim_stores: DataFrame) -> DataFrame:
-    lines = attach(fct, "store_id", dim_stores, "store_id", ["store_type_id", "location_area_id"])
-    return lines.groupBy("store_type_id", "location_area_id").agg(_n_orders(), _n_lines(), _sum_quantity())
+    per_order = fct.groupBy("store_id", "order_id").agg(_n_lines(), _sum_quantity())
+    orders = attach(per_order, "store_id", dim_stores, "store_id", ["store_type_id", "location_area_id"])
+    return orders.groupBy("store_type_id", "location_area_id").agg(
+        _n_orders(), F.sum("n_lines").alias("n_lines"), F.sum("total_quantity").alias("total_quantity")
+    )
 
 
 def top_products(fct: DataFrame, dim_products: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -55,10 +63,8 @@ def top_products(fct: DataFrame, dim_products: DataFrame, n: int = TOP_N) -> Dat
     ranks one row per product of a department.
     """
     lines = fct.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
-    per_product = (
-        with_product_attributes(lines, dim_products, ["department_id"])
-        .groupBy("department_id", "product_id")
-        .agg(_sum_quantity())
+    per_product = with_product_attributes(
+        lines.groupBy("product_id").agg(_sum_quantity()), dim_products, ["department_id"]
     )
     order = Window.partitionBy("department_id").orderBy(F.col("total_quantity").desc(), F.col("product_id").asc())
     ranked = per_product.withColumn("rank", F.row_number().over(order))
@@ -107,12 +113,31 @@ def orders_on_oos_dates(fct: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def aisle_shares(fct: DataFrame, dim_products: DataFrame) -> DataFrame:
-    lines = with_product_attributes(fct.where(F.col("quantity").isNotNull()), dim_products, ["aisle_id"])
-    per_aisle = lines.groupBy("aisle_id").agg(_sum_quantity())
+    per_product = fct.where(F.col("quantity").isNotNull()).groupBy("product_id").agg(_sum_quantity())
+    products = with_product_attributes(per_product, dim_products, ["aisle_id"])
+    per_aisle = products.groupBy("aisle_id").agg(F.sum("total_quantity").alias("total_quantity"))
     grand_total = per_aisle.agg(F.sum("total_quantity")).scalar()
     return per_aisle.withColumn("share", F.col("total_quantity") / grand_total)
 
 
+def store_type_days(fct: DataFrame, dim_stores: DataFrame, online_type: int = ONLINE_STORE_TYPE) -> DataFrame:
+    """Each store type's quantity per day and its share of the day; a day has few types, so the window is small."""
+    per_store = fct.where(F.col("quantity").isNotNull()).groupBy("order_date", "store_id").agg(_sum_quantity())
+    per_type = (
+        attach(per_store, "store_id", dim_stores, "store_id", ["store_type_id"])
+        .groupBy("order_date", "store_type_id")
+        .agg(F.sum("total_quantity").alias("total_quantity"))
+    )
+    day = F.sum("total_quantity").over(Window.partitionBy("order_date"))
+    return per_type.select(
+        "order_date",
+        "store_type_id",
+        (F.col("store_type_id") == online_type).alias("online"),
+        "total_quantity",
+        F.when(day != 0, F.col("total_quantity") / day).alias("share"),
+    )
+
+
 def order_sizes(fct: DataFrame) -> DataFrame:
     per_order = fct.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(_n_lines())
     return per_order.groupBy("n_lines").agg(F.count(F.lit(1)).alias("n_orders"))
@@ -185,6 +210,12 @@ def aisle_quantity_share(spark: SparkSession, folder: str) -> DataFrame:
     return aisle_shares(s.table("fct_orders"), s.table("dim_products"))
 
 
+def store_type_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, each store type's share of ordered quantity, the online warehouse marked."""
+    s = Snapshot(spark, folder)
+    return store_type_days(s.table("fct_orders"), s.table("dim_stores"))
+
+
 def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How many orders have each number of lines."""
     return order_sizes(Snapshot(spark, folder).table("fct_orders"))
@@ -266,6 +297,13 @@ SELECT aisle_id, total_quantity, total_quantity / sum(total_quantity) OVER () AS
   FROM ({_FCT}) f LEFT JOIN ({_PRODUCT_ATTRIBUTES}) a ON f.product_id = a.product_id
   WHERE f.quantity IS NOT NULL GROUP BY 1)"""
 
+STORE_TYPE_DAILY_SHARE_SQL = f"""
+SELECT order_date, store_type_id, store_type_id = {ONLINE_STORE_TYPE} AS online, total_quantity,
+  total_quantity / nullif(sum(total_quantity) OVER (PARTITION BY order_date), 0) AS share FROM (
+  SELECT f.order_date, s.store_type_id, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+  FROM ({_FCT}) f LEFT JOIN ({_STORE_ATTRIBUTES}) s ON f.store_id = s.store_id
+  WHERE f.quantity IS NOT NULL GROUP BY 1, 2)"""
+
 ORDER_SIZE_DISTRIBUTION_SQL = f"""
 SELECT n_lines, count(*) AS n_orders FROM (
   SELECT order_id, count(*) AS n_lines FROM ({_FCT}) WHERE order_id IS NOT NULL GROUP BY order_id)

@@ -52,6 +52,9 @@ def iso(run_date: dt.date | str) -> str:
     return run_date.isoformat() if isinstance(run_date, dt.date) else str(run_date)
 
 
+CSV_FILE_ROWS = 250_000
+
+
 def dated_path(root: str, layer: str, table: str, run_date: dt.date | str | None = None) -> str:
     """Folder of one table in one layer; with ``run_date``, that date's leaf folder."""
     base = f"{root.rstrip('/')}/{layer}/{table}"
@@ -65,10 +68,10 @@ def all_strings(columns) -> StructType:
 def csv_sink(df: DataFrame, path: str) -> None:
     """Replace ``path`` with ``df`` as header CSV; one part file per partition.
 
-    Quoted multi-line values make a CSV file unsplittable on read, so keeping
-    one file per task keeps the later read parallel.
+    Quoted multi-line values make a CSV file unsplittable on read, so a file
+    holds at most ``CSV_FILE_ROWS`` rows and the later read stays parallel.
     """
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, columns=None) -> DataFrame:

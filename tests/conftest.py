@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 RAW_TABLES = [
     "aisles", "departments", "store_types", "location_areas", "shop_clients",
-    "products", "stores", "shop_orders", "oos_replies",
+    "products", "stores", "shop_orders", "oos_replies", "oos_fetch_log",
 ]
 
 

@@ -15,6 +15,7 @@ CASES = {
     "oos_reply_validation": feed.OOS_REPLY_VALIDATION_SQL,
     "oos_reply_records": feed.OOS_REPLY_RECORDS_SQL,
     "late_feed_records": feed.LATE_FEED_RECORDS_SQL,
+    "feed_fetch_retries": feed.FEED_FETCH_RETRIES_SQL,
     "fct_oos_history": OOS_HISTORY_SQL,
 }
 
@@ -53,3 +54,12 @@ def test_late_reply_is_utc_based(spark):
     )
     (r,) = feed.late_records(replies).collect()
     assert (r.n_replies, r.n_late_replies, r.n_records, r.n_late_only) == (2, 1, 2, 1)
+
+
+@pytest.mark.parametrize("tail", [" junk", "]", "}", " []"])
+def test_text_after_the_json_is_unparsable(spark, tail):
+    body = '[{"product_id": 7, "date": "2026-04-01"}]'  # made up
+    replies = spark.createDataFrame([(1, 200, body), (2, 200, body + tail)], "reply_id int, status int, body string")
+    checked = replies.withColumn("run_date", F.lit(None).cast("date"))
+    reasons = {r.reply_id: r.reason for r in feed.validate_replies(checked).collect()}
+    assert reasons == {1: "ok", 2: "unparsable"}

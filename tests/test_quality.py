@@ -3,6 +3,10 @@
 import pytest
 
 from shoplake.plans import quality as Q
+from shoplake.plans import daily
+from shoplake.plans.reference_sql import typed_sql
+from shoplake.session import new_work_dir
+from shoplake.sources.files import dated_path
 from tests.conftest import assert_same, duck_over, rows_of
 
 CASES = {
@@ -67,3 +71,30 @@ def test_null_profile_counts_add_up(spark, small):
     assert len(rows) == 24
     for (table, column, n, n_null, n_blank, n_padded) in rows:
         assert n_null + n_blank + n_padded <= n
+
+
+def test_client_estimates_are_close_in_every_group(spark, sf001):
+    estimates = Q.approx_distinct_clients_per_store_month(spark, sf001).collect()
+    exact = duck_over(sf001).execute(
+        f"""SELECT store_id, CAST(date_trunc('month', order_date) AS DATE), count(DISTINCT client_id)
+        FROM ({typed_sql("fct_orders")}) WHERE store_id IS NOT NULL AND client_id IS NOT NULL AND order_date IS NOT NULL
+        GROUP BY 1, 2"""
+    ).fetchall()
+    exact = {(store, month): n for store, month, n in exact}
+    assert len(estimates) == len(exact)
+    for r in estimates:
+        assert abs(r.approx_clients - exact[r.store_id, r.month]) <= 0.05 * exact[r.store_id, r.month]
+
+
+def test_foreign_keys_read_the_order_lines_once(spark, sf001):
+    plan = Q.foreign_key_orphans(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("+- == Initial Plan ==")[0].count("shop_orders.parquet") == 1
+
+
+def test_removed_rows_carry_their_table_and_reason(spark, small, monkeypatch):
+    root = new_work_dir(spark, "rejects-test")
+    monkeypatch.setattr(daily, "new_work_dir", lambda *_: root)
+    report = {(r.table_name, r.reason): r.n_rows for r in daily.cleaning_rejects(spark, small).collect()}
+    path = dated_path(root, "quarantine", "cleaning_aisles", daily.newest_run_date(spark, small))
+    written = spark.read.parquet(path).groupBy("table_name", "reason").count().collect()
+    assert {(r.table_name, r.reason): r["count"] for r in written} == {k: n for k, n in report.items() if k[0] == "aisles"}

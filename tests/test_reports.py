@@ -14,6 +14,7 @@ CASES = {
     "oos_days_per_product": R.OOS_DAYS_PER_PRODUCT_SQL,
     "orders_during_oos": R.ORDERS_DURING_OOS_SQL,
     "aisle_quantity_share": R.AISLE_QUANTITY_SHARE_SQL,
+    "store_type_daily_share": R.STORE_TYPE_DAILY_SHARE_SQL,
     "order_size_distribution": R.ORDER_SIZE_DISTRIBUTION_SQL,
     "monthly_active_clients": R.MONTHLY_ACTIVE_CLIENTS_SQL,
     "referentially_closed_orders": R.REFERENTIALLY_CLOSED_ORDERS_SQL,

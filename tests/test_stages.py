@@ -1,5 +1,7 @@
 """Daily stages against the SQL statement of their counts, and rerun behaviour."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,47 @@ def test_rerun_of_one_feed_date_leaves_others(spark, small):
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
 
 
+GOOD = '[{"product_id": 7, "date": "2026-04-01"}, {"product_id": 8, "date": "2026-04-01"}]'
+REPLY = "reply_id bigint, run_date date, fetched_at timestamp, status int, body string"
+
+
+def _replies(spark, *rows):
+    """Made-up API replies of (run date, status, body)."""
+    return spark.createDataFrame(
+        [(i, dt.date.fromisoformat(d), dt.datetime(2026, 4, 9), s, b) for i, (d, s, b) in enumerate(rows)], REPLY
+    )
+
+
+def _rows_per_date(spark, root, layer, table, fmt="parquet"):
+    read = getattr(spark.read, fmt)
+    return {r.run_date: r["count"] for r in read(dated_path(root, layer, table)).groupBy("run_date").count().collect()}
+
+
+def test_a_date_rerun_without_records_keeps_none(spark):
+    root = new_work_dir(spark, "empty-rerun-test")
+    first, other = dt.date(2026, 4, 1), dt.date(2026, 4, 2)
+    stages.land_feed(spark, _replies(spark, ("2026-04-01", 200, GOOD), ("2026-04-01", 500, None), ("2026-04-02", 200, GOOD)), root)
+    stages.clean_feed(spark, root)
+    stages.type_feed_days(spark, root)
+    stages.land_feed(spark, _replies(spark, ("2026-04-01", 200, "[]")), root)
+    cleaned = stages.clean_feed(spark, root, [first]).collect()
+    assert [tuple(r) for r in cleaned] == [(first, 0, 0)]
+    assert [tuple(r) for r in stages.type_feed_days(spark, root, [first]).collect()] == [(first, 0)]
+    assert _rows_per_date(spark, root, "bronze", "oos", "text") == {other: 2}
+    assert _rows_per_date(spark, root, SILVER, "oos") == {other: 2}
+    assert _rows_per_date(spark, root, "warehouse", "fct_oos") == {other: 2}
+    assert spark.read.text(dated_path(root, "quarantine", "oos", first)).count() == 0
+
+
+@pytest.mark.parametrize("reply", [(200, "[]"), (500, None)])
+def test_a_new_lake_without_records_completes(spark, reply):
+    root = new_work_dir(spark, "no-records-test")
+    stages.land_feed(spark, _replies(spark, ("2026-04-01", *reply)), root, ["2026-04-01"])
+    stages.clean_feed(spark, root, ["2026-04-01"])
+    stages.type_feed_days(spark, root, ["2026-04-01"])
+    assert spark.read.parquet(dated_path(root, SILVER, "oos", "2026-04-01")).count() == 0
+
+
 def test_cleaning_fails_without_landing(spark, small):
     root = new_work_dir(spark, "missing-test")
     with pytest.raises(stages.MissingInputError):
