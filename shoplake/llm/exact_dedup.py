@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.batches import text_buffers
+from shoplake.llm.batches import releasing, text_buffers
 from shoplake.session import new_work_dir
 from shoplake.sources.snapshot import read_raw
 
-TABLE_BYTES = 48 << 20
+TABLE_BYTES = 16 << 20
 FAN_OUT = 16
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -172,13 +172,13 @@ def exact_groups(
     spark = docs.sparkSession
     path = new_work_dir(spark, "exact-dedup")
     rows = docs.select(F.col(id_column).cast("long"), F.col(text_column))
-    rows.mapInArrow(_merge_copies(table_bytes), _MERGED).write.parquet(path)
+    rows.mapInArrow(releasing(_merge_copies(table_bytes)), _MERGED).write.parquet(path)
     merged = spark.read.schema(_MERGED).parquet(path)
     verdicts = (
         merged.where("row_id IS NULL")
         .select("stand_in", "last_id", "copies", "digest", "content")
         .repartition("digest")
-        .mapInArrow(_resolve(table_bytes), _VERDICT)
+        .mapInArrow(releasing(_resolve(table_bytes)), _VERDICT)
     )
     return (
         merged.where("row_id IS NOT NULL")

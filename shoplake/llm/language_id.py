@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.batches import releasing
 from shoplake.llm.piece_encode import MARKER, read_model
 from shoplake.llm.token_counts import vocabulary
 from shoplake.sources.snapshot import read_raw
@@ -25,7 +26,7 @@ from shoplake.sources.snapshot import read_raw
 UNDETERMINED = "und"
 LETTERS_AT_ONCE = 24
 PIECE_LETTERS = 8
-TABLE_WORDS = 400_000
+TABLE_WORDS = 200_000
 DOCUMENTS_PER_LANGUAGE = 2_000
 ROUNDS = 2
 
@@ -153,7 +154,7 @@ def fit_languages(
     sample = known.where(drawn).select("lang", "text")
     for _ in range(rounds):
         uses = np.zeros((pieces + 1, len(languages)))
-        found = sample.mapInArrow(_expected(lattice, model), "piece long, language long, uses double")
+        found = sample.mapInArrow(releasing(_expected(lattice, model)), "piece long, language long, uses double")
         for piece, language, n in found.groupBy("piece", "language").agg(F.sum("uses")).collect():
             uses[piece, language] = n
         odds = (uses[:-1] + 0.05) / (uses[:-1].sum(axis=0) + 0.05 * pieces)
@@ -230,7 +231,7 @@ def identify_languages(docs: DataFrame, lattice: PieceLattice, model: LanguageMo
     case; words of over 24 letters are scored in parts of that size.  Ties go
     to the language that is first in alphabetical order.
     """
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_predict(lattice, model), _PREDICTED)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(_predict(lattice, model)), _PREDICTED)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -242,7 +243,7 @@ def reject_unknown_languages(docs: DataFrame, model_bytes: bytes, least_score: f
     """``docs`` whose language is recognised with a probability of at least ``least_score``; columns stay."""
     lattice = PieceLattice(vocabulary(model_bytes))
     model = fit_languages(docs, lattice)
-    return docs.mapInArrow(_recognised(lattice, model, least_score), docs.schema)
+    return docs.mapInArrow(releasing(_recognised(lattice, model, least_score)), docs.schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

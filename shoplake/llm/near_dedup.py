@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.batches import hash_words, mix, runs
+from shoplake.llm.batches import hash_words, mix, releasing, runs
 from shoplake.llm.components import connected_components
 from shoplake.session import new_work_dir
 from shoplake.sources.snapshot import read_raw
@@ -234,7 +234,7 @@ def near_groups(
     spark = docs.sparkSession
     path = new_work_dir(spark, "near-dedup")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    texts.mapInArrow(_features(words, BANDS, ROWS), _FEATURES).write.parquet(path)
+    texts.mapInArrow(releasing(_features(words, BANDS, ROWS)), _FEATURES).write.parquet(path)
     features = spark.read.schema(_FEATURES).parquet(path)
 
     same_set = ["n_shingles", "set_a", "set_b"]
@@ -262,7 +262,7 @@ def near_groups(
         texts.join(units, "doc_id")
         .repartition("unit")
         .sortWithinPartitions("unit")
-        .mapInArrow(_verify(words, percent), "a long, b long")
+        .mapInArrow(releasing(_verify(words, percent)), "a long, b long")
     )
     groups = connected_components(links)
 

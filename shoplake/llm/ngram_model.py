@@ -308,7 +308,7 @@ def score_texts(
     tokens, train_tokens = blocks.agg(F.sum("n_tokens"), F.sum("n_trained")).first()
     shards = max(1, -(-(tokens or 0) // shard_tokens))
 
-    asked = blocks.mapInArrow(_ask(shards), _REQUEST).repartition(shards, "shard").sortWithinPartitions("shard")
+    asked = blocks.mapInArrow(_ask(shards), _REQUEST).repartition(4 * shards, "shard").sortWithinPartitions("shard")
     asked.mapInArrow(_answer, _ANSWER).write.option("compression", "zstd").parquet(f"{path}/answers")
     answers = spark.read.schema(_ANSWER).parquet(f"{path}/answers")
     per_shard = answers.groupBy("shard").agg(F.max("vocabulary").alias("n"))

@@ -19,11 +19,12 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.batches import releasing
 from shoplake.sources.snapshot import read_raw
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "▁"
-TABLE_CHUNKS = 400_000
+TABLE_CHUNKS = 200_000
 LONG_CHUNK = 60
 
 _CHUNK = re.compile(f"(?:{MARKER}+|\n)[^{MARKER}\n]*")
@@ -136,12 +137,12 @@ def encode_pieces(docs: DataFrame, model: bytes, id_column: str = "doc_id", text
     rows; other columns are not read.
     """
     rows = docs.select(F.col(id_column).cast("long"), F.col(text_column))
-    return rows.mapInArrow(_encode(model), _ENCODED).withColumnRenamed("doc_id", id_column)
+    return rows.mapInArrow(releasing(_encode(model)), _ENCODED).withColumnRenamed("doc_id", id_column)
 
 
 def piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
     """Number of ids and digests of the ids and of the decoded text, per document."""
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_digest(model), _DIGESTS)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(_digest(model)), _DIGESTS)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
