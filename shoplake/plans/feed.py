@@ -80,6 +80,11 @@ def rejected_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def newest_accepted_date(replies: DataFrame):
+    """The latest run date with an accepted reply (one value)."""
+    return validate_replies(replies).where("accepted").agg(F.max("run_date")).first()[0]
+
+
 def silver_records(records: DataFrame) -> DataFrame:
     """Distinct ``run_date, product_id, date, note`` records (NULL equals NULL)."""
     return distinct_rows(records.select("run_date", *RECORD_COLUMNS))
