@@ -149,15 +149,14 @@ def late_feed_records(spark: SparkSession, folder: str) -> DataFrame:
 def fct_oos_history(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-stock history keyed by (product, date), upserted into a persisted store.
 
-    Every run date's typed records are merged into a history state under a
-    fresh folder of the shared work area; the merge is a set union of run
-    dates per pair, so merging the dates together equals merging them one
-    by one in any order.  Returns the published history read back from it.
+    Every run date's typed records go to a store under a fresh folder of the
+    shared work area, each date apart, so merging them together equals merging
+    them one by one in any order.  Returns the history read back from it.
     """
     from shoplake.plans.history import HistoryStore, day_pairs
 
     store = HistoryStore(spark, new_work_dir(spark, "oos-history") + "/state")
-    store.upsert(day_pairs(silver_oos(read_feed_replies(spark, folder))))
+    store.replace_days(day_pairs(silver_oos(read_feed_replies(spark, folder))))
     return store.history()
 
 

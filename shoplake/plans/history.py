@@ -1,14 +1,15 @@
 """Out-of-stock history: which run dates reported each (product, date) pair.
 
-The history is kept as a persisted state table with one row per pair and the
-sorted set of run dates that reported it.  Merging a run date is a set union,
-so merging dates one at a time in any order, several at once, or the same
-date again gives the same table; the published history (first and last run
-date and their count) is derived from that state.
-
-Each merge writes a new version folder of the state and never overwrites the
-version it reads, so an interrupted merge leaves the last complete version
-in place.
+The pairs of each run date are stored apart, so merging a date writes that date
+alone, merging it again changes nothing, and a corrected date withdraws the
+pairs it no longer reports.  The published history (first and last run date of
+each pair and their count) is one aggregation over the stored pairs, whatever
+the order in which they came.  Layout::
+
+    <path>/batch=days/run_date=<date>/     dates merged whole
+    <path>/batch=<number>/run_date=<date>/ what one batch of a stream added
+
+Feed one store by whole dates or by a stream, not by both.
 """
 
 from __future__ import annotations
@@ -17,10 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.plans import feed
-from shoplake.session import list_children
+from shoplake.plans.stages import empty_leaf, overwrite_dates
+from shoplake.session import list_children, path_exists
+from shoplake.sources.files import iso
 
-STATE_SCHEMA = "product_id int, date date, run_dates array<date>"
 KEY = ["product_id", "date"]
+STORED_SCHEMA = "product_id int, date date, batch string, run_date date"
+DAYS = "days"
 
 
 def day_pairs(silver: DataFrame) -> DataFrame:
@@ -29,66 +33,46 @@ def day_pairs(silver: DataFrame) -> DataFrame:
     return typed.select("run_date", "product_id", "date").distinct()
 
 
-def as_state(pairs: DataFrame) -> DataFrame:
-    """Per-run-date pairs as state rows (one run date each)."""
-    return pairs.select(*KEY, F.array(F.col("run_date")).alias("run_dates"))
-
-
-def merge_state(state: DataFrame | None, pairs: DataFrame) -> DataFrame:
-    """Union the run dates of ``pairs`` into ``state``; idempotent and order-free.
-
-    One aggregation keyed by the pair (NULL equal to NULL); the per-pair
-    list holds at most one entry per run date.
-    """
-    new = as_state(pairs)
-    both = new if state is None else state.select(*KEY, "run_dates").unionByName(new)
-    return both.groupBy(*KEY).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("run_dates")))).alias("run_dates"))
-
-
-def published(state: DataFrame) -> DataFrame:
-    """``product_id, date, first_run_date, last_run_date, n_run_dates`` from the state."""
-    return state.select(
-        *KEY,
-        F.array_min("run_dates").alias("first_run_date"),
-        F.array_max("run_dates").alias("last_run_date"),
-        F.size("run_dates").cast("int").alias("n_run_dates"),
+def published(pairs: DataFrame) -> DataFrame:
+    """``product_id, date, first_run_date, last_run_date, n_run_dates`` (NULL keys equal)."""
+    return pairs.groupBy(*KEY).agg(
+        F.min("run_date").alias("first_run_date"),
+        F.max("run_date").alias("last_run_date"),
+        F.count_distinct("run_date").cast("int").alias("n_run_dates"),
     )
 
 
 def history_pairs(silver: DataFrame) -> DataFrame:
     """The history computed in one pass from silver records of every run date."""
-    return published(merge_state(None, day_pairs(silver)))
+    return published(day_pairs(silver))
 
 
 class HistoryStore:
-    """A persisted history state under ``path``, one folder per version."""
+    """The persisted pairs of every run date under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        out = []
-        for name in list_children(self.spark, self.path):
-            if name.startswith("v=") and "_SUCCESS" in list_children(self.spark, f"{self.path}/{name}"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def state(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}/v={versions[-1]}")
-
-    def upsert(self, pairs: DataFrame) -> None:
-        """Merge run-date pairs (``run_date, product_id, date``) into a new version."""
-        versions = self._versions()
-        merged = merge_state(self.state(), pairs)
-        nxt = (versions[-1] + 1) if versions else 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
+    def replace_days(self, pairs: DataFrame, run_dates=()) -> None:
+        """Replace the run dates found in ``pairs`` (``run_date, product_id, date``).
+
+        Name in ``run_dates`` the dates that were merged; those without pairs are emptied.
+        """
+        days = f"{self.path}/batch={DAYS}"
+        overwrite_dates(pairs, days, "parquet")
+        if run_dates:
+            filled = {iso(r.run_date) for r in pairs.select("run_date").distinct().collect()}  # one per date
+            for date in {iso(d) for d in run_dates} - filled:
+                leaf = f"{days}/run_date={date}"
+                if path_exists(self.spark, leaf):
+                    empty_leaf(self.spark, pairs.drop("run_date").schema, leaf, "parquet")
+
+    def add_batch(self, pairs: DataFrame, batch_id: int) -> None:
+        """Add what one batch of a stream brought; the same batch again replaces itself."""
+        pairs.write.mode("overwrite").partitionBy("run_date").parquet(f"{self.path}/batch={batch_id}")
 
     def history(self) -> DataFrame:
-        state = self.state()
-        if state is None:
-            state = self.spark.createDataFrame([], STATE_SCHEMA)
-        return published(state)
+        if not list_children(self.spark, self.path):
+            return published(self.spark.createDataFrame([], STORED_SCHEMA))
+        return published(self.spark.read.schema(STORED_SCHEMA).parquet(self.path))

@@ -70,8 +70,8 @@ def start_quarantine(replies: DataFrame, quarantine: str, checkpoint: str, avail
 def start_history(replies: DataFrame, store: HistoryStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Upsert each batch's typed records into the persisted history.
 
-    The merge is a set union of run dates per (product, date), so a batch
-    replayed after a restart changes nothing: no double counting.
+    Each batch has its own folder in the store, so a batch replayed after a
+    restart replaces itself: no double counting, and no rewrite of older pairs.
     """
     records = feed.records_of(
         _once(replies).where(J.reply_reason(F.col("status"), F.col("body")) == J.OK).select(
@@ -81,7 +81,7 @@ def start_history(replies: DataFrame, store: HistoryStore, checkpoint: str, avai
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(day_pairs(batch))
+        store.add_batch(day_pairs(batch), batch_id)
 
     writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:

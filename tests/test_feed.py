@@ -37,11 +37,23 @@ def test_history_merge_is_order_free_and_idempotent(spark, sf001):
 
     store = H.HistoryStore(spark, new_work_dir(spark, "history-test"))
     for d in reversed(dates):
-        store.upsert(pairs.where(F.col("run_date") == d))
-    store.upsert(pairs.where(F.col("run_date") == dates[0]))  # rerun of one date
+        store.replace_days(pairs.where(F.col("run_date") == d))
+    store.replace_days(pairs.where(F.col("run_date") == dates[0]))  # rerun of one date
     assert rows_of(store.history()) == expected
 
 
+def test_a_corrected_date_withdraws_its_pairs(spark):
+    first, second, day = dt.date(2026, 4, 1), dt.date(2026, 4, 2), dt.date(2026, 3, 31)
+    schema = "run_date date, product_id int, date date"
+    store = H.HistoryStore(spark, new_work_dir(spark, "history-test"))
+    assert store.history().isEmpty()
+    store.replace_days(spark.createDataFrame([(first, 1, day), (first, 2, day), (second, 1, day)], schema))
+    store.replace_days(spark.createDataFrame([(first, 2, day)], schema), [first])
+    assert rows_of(store.history()) == {(1, day, second, second, 1): 1, (2, day, first, first, 1): 1}
+    store.replace_days(spark.createDataFrame([], schema), [first])
+    assert rows_of(store.history()) == {(1, day, second, second, 1): 1}
+
+
 def test_late_reply_is_utc_based(spark):
     # Made-up replies: one fetched on its run date, one fetched two days later.
     replies = spark.createDataFrame(
