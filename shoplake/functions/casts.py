@@ -27,6 +27,9 @@ _EDGE_WHITESPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
 # A decimal number: optional sign, then digits with an optional fraction, or a bare fraction.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+# An integer as the export normally writes it.
+_PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+
 # A full date with an optional time or other suffix, or a year-month, or a year.
 _FULL_DATE = r"(?s)^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([ T].*)?$"
 _PARTIAL_DATE = r"^([0-9]{4}(-[0-9]{1,2})?)$"
@@ -53,13 +56,13 @@ def to_int_rule(text: Column) -> Column:
 def cast_int(c: Column | str) -> Column:
     """Convert text to a 32-bit integer by the integer rule (NULL when it does not apply).
 
-    Plain integer text (the common case) is handled by ``try_cast`` alone;
-    only text with a '.' goes through the regular-expression path, which
-    truncates the fraction.  ``coalesce`` stops at the first non-NULL value,
-    so clean values never pay for the expressions.
+    Plain integer text (the common case) takes one pattern test and ``try_cast``,
+    which alone would also drop control characters around the number.
+    ``coalesce`` stops at the first non-NULL value, so only odd text pays for
+    the full rule.
     """
     x = _col(c)
-    return F.coalesce(x.try_cast("int"), F.when(x.contains("."), to_int_rule(strip_whitespace(x))))
+    return F.coalesce(F.when(x.rlike(_PLAIN_INTEGER), x.try_cast("int")), to_int_rule(strip_whitespace(x)))
 
 
 def cast_date(c: Column | str) -> Column:

@@ -145,9 +145,12 @@ def order_sizes(fct: DataFrame) -> DataFrame:
 
 def monthly_clients(fct: DataFrame) -> DataFrame:
     dated = fct.where(F.col("order_date").isNotNull()).withColumn("month", F.trunc("order_date", "month"))
-    return dated.groupBy("month").agg(
-        F.count_distinct("client_id").alias("n_clients"), _n_orders(), _n_lines()
+    # One aggregate per distinct count: both in one would copy every line before the shuffle.
+    clients = dated.select("month", "client_id").distinct().groupBy("month").agg(F.count("client_id").alias("n_clients"))
+    orders = dated.groupBy("month", "order_id").agg(_n_lines()).groupBy("month").agg(
+        F.count("order_id").alias("n_orders"), F.sum("n_lines").alias("n_lines")
     )
+    return clients.join(orders, "month")
 
 
 def closed_lines(fct: DataFrame, dim_clients: DataFrame, dim_products: DataFrame, dim_stores: DataFrame) -> DataFrame:

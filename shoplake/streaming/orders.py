@@ -11,6 +11,9 @@ from shoplake.operators.cleaning import filter_not_null
 from shoplake.operators.schema import apply_schema
 from shoplake.sources.files import all_strings
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 ORDERS = SHOP_TABLES["shop_orders"]
 
 
@@ -36,10 +39,21 @@ def typed_lines_stream(lines: DataFrame) -> DataFrame:
 
 
 def start_fct_orders(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append typed lines to ``out``.
+
+    The stream remembers every distinct line, so its state lives in RocksDB, on
+    disk, rather than in executor memory; a query keeps the store it starts with.
+    """
     writer = (
         typed_lines_stream(lines).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint).outputMode("append")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(out)
+    conf = lines.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start(out)
+    finally:
+        conf.set(STATE_STORE, before)
