@@ -5,9 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.catalog import WAREHOUSE_TABLES
 from shoplake.plans import daily, stages
 from shoplake.session import new_work_dir
 from shoplake.sources.files import SILVER, dated_path
+from shoplake.sources.jdbc import count_rows
 from shoplake.sources.snapshot import read_feed_replies, read_raw
 from tests.conftest import assert_same, duck_over
 
@@ -80,6 +82,25 @@ def test_a_new_lake_without_records_completes(spark, reply):
     assert spark.read.parquet(dated_path(root, SILVER, "oos", "2026-04-01")).count() == 0
 
 
+def test_a_day_stopped_after_every_stage_ends_like_a_whole_one(spark, odd):
+    root, warehouse = new_work_dir(spark, "restart-test"), daily.warehouse_for(spark)
+    run_date, replies = daily.newest_run_date(spark, odd), read_feed_replies(spark, odd)
+
+    def run(**stop):
+        return stages.run_day(spark, lambda t: read_raw(spark, odd, t), replies, root, run_date, warehouse, **stop)
+
+    for stage in stages.STAGES[:-1]:  # each start gets one stage further
+        assert run(stop_after=stage) is None
+    assert_same(run(), duck_over(odd), daily.LOAD_WAREHOUSE_SQL)
+    for name in WAREHOUSE_TABLES:
+        published = spark.read.parquet(dated_path(root, SILVER, WAREHOUSE_TABLES[name].source, run_date)).count()
+        assert count_rows(spark, warehouse.url, name, warehouse.properties) == published
+
+
+def test_order_lines_end_to_end_equal_the_fact(spark, odd):
+    assert_same(daily.fct_orders_end_to_end(spark, odd), duck_over(odd), daily.FCT_ORDERS_END_TO_END_SQL)
+
+
 def test_cleaning_fails_without_landing(spark, small):
     root = new_work_dir(spark, "missing-test")
     with pytest.raises(stages.MissingInputError):
