@@ -120,14 +120,16 @@ def releasing(
 
 
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Group a sorted stream of batches into one table per run of equal ``key``."""
+    """Group a sorted stream of batches into one table per run of equal ``key``; nulls are equal."""
     held: list[pa.RecordBatch] = []
     last = None
     for batch in batches:
         if not batch.num_rows:
             continue
         values = batch.column(key)
-        changes = np.flatnonzero(np.asarray(pc.not_equal(values[1:], values[:-1]))) + 1 if len(values) > 1 else []
+        differ = pc.fill_null(pc.not_equal(values[1:], values[:-1]), False)
+        differ = pc.or_(differ, pc.not_equal(values[1:].is_null(), values[:-1].is_null()))
+        changes = np.flatnonzero(np.asarray(differ)) + 1
         cuts = [0, *(int(c) for c in changes), batch.num_rows]
         for a, b in zip(cuts, cuts[1:], strict=False):
             now = values[a].as_py()

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.batches import releasing, text_buffers
+from shoplake.llm.identity import kept_rows, per_row
 from shoplake.session import new_work_dir
 from shoplake.sources.snapshot import read_raw
 
@@ -166,9 +167,18 @@ def exact_groups(
     Returns one row per row of ``docs``: the id, ``keep_id`` (the largest id of
     the group, whose row stays), ``group_size``, ``kept`` and ``text_sha256`` of
     the lower-cased text.  A null text counts as empty; an empty table gives no
-    rows.  Ids must be unique and not null; other columns are not read.
+    rows.  Rows with a null or repeated id are documents of their own; of equal
+    ids the last row stays.  Other columns are not read.
     ``table_bytes`` bounds the text that a task holds in memory at once.
     """
+    return per_row(docs, id_column, _groups(text_column, table_bytes), ["keep_id"])
+
+
+def _groups(text_column: str, table_bytes: int = TABLE_BYTES):
+    return lambda docs, id_column: _unique_groups(docs, id_column, text_column, table_bytes)
+
+
+def _unique_groups(docs: DataFrame, id_column: str, text_column: str, table_bytes: int) -> DataFrame:
     spark = docs.sparkSession
     path = new_work_dir(spark, "exact-dedup")
     rows = docs.select(F.col(id_column).cast("long"), F.col(text_column))
@@ -196,8 +206,7 @@ def exact_groups(
 
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row, that of the largest id, of each group of equal texts; columns stay as they are."""
-    kept = exact_groups(docs, id_column, text_column).where("kept").select(F.col(id_column).alias("_kept_id"))
-    return docs.join(kept, docs[id_column] == F.col("_kept_id"), "left_semi")
+    return kept_rows(docs, id_column, _groups(text_column))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

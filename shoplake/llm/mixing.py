@@ -15,13 +15,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.identity import own_ids, per_row
 from shoplake.session import new_work_dir
 from shoplake.sources.snapshot import read_raw
 
 #: Share of the mix's tokens that each domain shall have.
-TARGETS = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
+TARGETS = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
 LABELLED_ROWS = 20_000
-WORDS = 3_000
+FEATURES = 3_000
+STEM_LETTERS = 4
+#: A feature is telling if a chi-square test finds it and some domain has it this many times as often as all.
+LEAST_SURPRISE, LEAST_RATIO = 15.0, 4.0
 ROUNDS = 40
 
 
@@ -30,54 +34,80 @@ def quality_domain() -> Column:
     return F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
 
 
-def _words(text: str) -> Column:
-    """Distinct words of a text between spaces, with an empty one that every text has."""
-    return F.array_distinct(F.split(F.concat(F.lit(" "), F.coalesce(text, F.lit(""))), " "))
+def _features(text: str) -> Column:
+    """What the classifier sees of a text: distinct word beginnings, how varied its words are, and an empty string.
+
+    Beginnings of four letters stand for all inflected forms of a word.  The
+    variety of texts of at least 20 words is the share of distinct words in eighths.
+    """
+    plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), ".,;:!?\"()\n\r\t", " " * 12)
+    words = F.split(plain, " ")
+    variety = F.round(8 * F.size(F.array_distinct(words)) / F.size(words)).cast("int")
+    variety = F.when(F.size(words) >= 20, F.concat(F.lit("variety "), variety)).otherwise("")
+    stems = F.transform(words, lambda word: F.substring(word, 1, STEM_LETTERS))
+    return F.array_distinct(F.concat(F.array(F.lit(""), variety), stems))
 
 
-def _weighted_words(docs: DataFrame, labelled: DataFrame, domains: list[str], labelled_rows: int, n_words: int) -> DataFrame:
-    """Log-likelihoods per domain of the most telling words; the empty word carries the prior."""
+def _weights(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], labelled_rows: int, n_features: int) -> DataFrame:
+    """Log-odds per domain of the most telling features; the empty one carries what their absence says, and the prior."""
+    domains = list(shares)
     n = max(labelled.count(), 1)
-    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.lit(1_000_000 * labelled_rows / n)
-    sample = docs.join(F.broadcast(labelled.where(drawn)), "id")  # about labelled_rows ids
-    seen = sample.select("domain", F.explode(_words("text")).alias("word"))
-    each = [F.count_if(F.col("domain") == d).alias(d) for d in domains]
-    counts = seen.groupBy("word").agg(*each)
-    path = new_work_dir(counts.sparkSession, "mixing-words")
+    drawn = F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) < F.lit(1_000_000 * labelled_rows / n)
+    sample = docs.join(F.broadcast(labelled.where(drawn)), "label_id")  # about labelled_rows ids
+    seen = sample.select("domain", F.explode(_features("text")).alias("feature"))
+    counts = seen.groupBy("feature").agg(*[F.count_if(F.col("domain") == d).alias(d) for d in domains])
+    path = new_work_dir(counts.sparkSession, "mixing-features")
     counts.write.parquet(path)
     counts = counts.sparkSession.read.parquet(path)
-    sums = counts.agg(
-        *[F.sum(F.when(F.col("word") == "", F.col(d))).alias(f"docs_{d}") for d in domains],
-        *[F.sum(F.when(F.col("word") != "", F.col(d))).alias(f"words_{d}") for d in domains],
-    ).first()
-    docs = {d: (sums[f"docs_{d}"] or 0) + 1 for d in domains}
-    words = {d: (sums[f"words_{d}"] or 0) + n_words for d in domains}
-    share = {d: (F.col(d) + 0.5) / float(words[d]) for d in domains}
-    overall = reduce(Column.__add__, share.values()) / len(domains)
-    told = reduce(Column.__add__, [F.abs(F.log(s / overall)) * s for s in share.values()])
-    telling = counts.where("word != ''").orderBy(F.desc(told), "word").limit(n_words)
-    prior = counts.sparkSession.range(1).select(
-        F.lit("").alias("word"), *[F.lit(math.log(docs[d] / sum(docs.values()))).alias(f"log_{d}") for d in domains]
+    found = counts.where("feature = ''").first()
+    of = {d: found[d] if found else 0 for d in domains}
+    everything = max(sum(of.values()), 1)
+
+    overall = reduce(Column.__add__, [F.col(d) for d in domains]) / everything
+    # Half a document per domain, shared out like the whole, keeps rare features from deciding alone.
+    chance = {d: (F.col(d) + 1.5 * overall) / (of[d] + 1.5) for d in domains}
+    chance = {d: F.least(F.lit(1 - 1e-5), F.greatest(F.lit(1e-5), c)) for d, c in chance.items()}
+    surprise = reduce(
+        Column.__add__, [F.pow(F.col(d) - overall * of[d], 2) / (overall * of[d] + 1) for d in domains]
+    )
+    strength = reduce(F.greatest, chance.values()) if len(domains) > 1 else chance[domains[0]]
+    telling = (
+        counts.where("feature != ''")
+        .where((surprise > LEAST_SURPRISE) & (strength > LEAST_RATIO * overall))
+        .orderBy(F.desc(surprise), "feature")
+        .limit(n_features)
+        .select("feature", *[F.log(chance[d] / (1 - chance[d])).alias(f"log_{d}") for d in domains],
+                *[F.log(1 - chance[d]).alias(f"absent_{d}") for d in domains])
     )
-    return telling.select("word", *[F.log(share[d] / overall).alias(f"log_{d}") for d in domains]).unionByName(prior)
+    total = sum(shares.values()) or 1.0
+    prior = {d: math.log((of[d] + shares[d] / total + 1e-6) / (sum(of.values()) + 1)) for d in domains}
+    absent = telling.agg(*[(F.coalesce(F.sum(f"absent_{d}"), F.lit(0.0)) + prior[d]).alias(f"log_{d}") for d in domains])
+    logs = [f"log_{d}" for d in domains]
+    return telling.select("feature", *logs).unionByName(absent.select(F.lit("").alias("feature"), *logs))
 
 
 def domain_posteriors(
-    docs: DataFrame, labelled: DataFrame, domains: list[str], labelled_rows: int = LABELLED_ROWS, n_words: int = WORDS
+    docs: DataFrame,
+    labelled: DataFrame,
+    shares: dict[str, float],
+    labelled_rows: int = LABELLED_ROWS,
+    n_features: int = FEATURES,
 ) -> DataFrame:
-    """``n_tokens`` and a probability ``p_<domain>`` for each domain, per row of (``id``, ``text``).
+    """``n_tokens`` and a probability ``p_<domain>`` for each domain, per row of (``id``, ``label_id``, ``text``).
 
-    ``labelled`` has ``id`` and ``domain``; about ``labelled_rows`` of its rows, chosen by a hash of their
-    id, train the classifier.  It keeps the ``n_words`` most telling words, so the table of their
-    weights has a fixed size.  Null and empty texts have 0 tokens and the domains' shares as probabilities.
+    ``labelled`` has ``label_id`` and ``domain``; about ``labelled_rows`` of its rows, chosen by a hash of their
+    id, train the classifier.  It keeps the ``n_features`` most telling features, so the table of their
+    weights has a fixed size.  ``shares`` are what to expect of each domain before any label is seen.
+    Null and empty texts have 0 tokens.
     """
-    weights = _weighted_words(docs, labelled, domains, labelled_rows, n_words)
+    domains = list(shares)
+    weights = _weights(docs, labelled, shares, labelled_rows, n_features)
     tokens = F.when(F.length("text") > 0, F.size(F.split("text", " "))).otherwise(0).cast("long")
     # The first step computes both columns once per text, the second only repeats them.
-    split = docs.select("id", tokens.alias("n_tokens"), _words("text").alias("words"))
-    words = split.select("id", "n_tokens", F.explode("words").alias("word"))
+    split = docs.select("id", tokens.alias("n_tokens"), _features("text").alias("features"))
+    features = split.select("id", "n_tokens", F.explode("features").alias("feature"))
     sums = (
-        words.join(F.broadcast(weights), "word")  # n_words + 1 rows
+        features.join(F.broadcast(weights), "feature")  # n_features + 1 rows
         .groupBy("id")
         .agg(F.first("n_tokens").alias("n_tokens"), *[F.sum(f"log_{d}").alias(f"log_{d}") for d in domains])
     )
@@ -89,8 +119,9 @@ def domain_posteriors(
 def fit_rates(members: DataFrame, targets: dict[str, float], most: float = 1.0, rounds: int = ROUNDS) -> Column:
     """The rate of every row of :func:`domain_posteriors`, as an expression over its columns.
 
-    The mix is as large as it can be without repeating the scarcest domain.
-    Rates stay between 0 and ``most``.  A step moves a document by its
+    The mix is as large as the domain with the largest target allows when it
+    enters whole; smaller domains that are too scarce for their target enter as
+    far as ``most`` allows.  Rates stay between 0 and ``most``.  A step moves a document by its
     probabilities times the domains' errors, each divided by the domain's
     tokens; with this scaling a full step never overshoots.
     """
@@ -110,9 +141,10 @@ def fit_rates(members: DataFrame, targets: dict[str, float], most: float = 1.0,
     rate = rate_after([])
     natural = now = tokens(rate)
     wanted = sum(targets.values())
-    size = min((natural[d] * wanted / targets[d] for d in domains if targets[d] > 0), default=0.0)
-    if not sum(natural.values()):
+    if not sum(natural.values()) or not wanted:
         return rate
+    main = max(domains, key=lambda d: targets[d])
+    size = natural[main] * wanted / targets[main]
     goal = {d: size * targets[d] / wanted for d in domains}
     moves: list[list[float]] = []
     for _ in range(rounds):
@@ -137,25 +169,37 @@ def mix_to_targets(
     ``labelled`` has the id of a row of ``docs`` and its ``domain``; rows with a null or unknown domain are
     ignored.  Returns the id, ``n_tokens``, a probability per domain, ``rate``, and ``copies``: the rate
     rounded up or down by a hash of the id, so that the expected number is the rate.  An empty table gives
-    no rows; without labels all domains are equally likely.  Ids must be unique and not null.
+    no rows; without labels every row has the rate 1.  Rows with a null or repeated id are documents of
+    their own.
     """
+    mix = lambda rows, key: _mix_unique(rows, key, labelled, targets, id_column, text_column, most)
+    return per_row(docs, id_column, mix)
+
+
+def _mix_unique(
+    docs: DataFrame, key: str, labelled: DataFrame, targets: dict[str, float], id_column: str, text_column: str, most: float
+) -> DataFrame:
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    known = labelled.where(F.col("domain").isin(list(targets))).select(F.col(id_column).alias("id"), "domain")
+    texts = docs.select(
+        F.col(key).alias("id"), F.col(id_column).alias("label_id"), F.col(text_column).alias("text")
+    )
+    known = labelled.where(F.col("domain").isin(list(targets))).select(F.col(id_column).alias("label_id"), "domain")
     path = new_work_dir(spark, "mixing")
-    domain_posteriors(texts, known, list(targets)).write.parquet(path)
+    domain_posteriors(texts, known.distinct(), targets).write.parquet(path)
     members = spark.read.parquet(path)
     rated = members.withColumn("rate", fit_rates(members, targets, most))
     chance = F.pmod(F.xxhash64("id", F.lit("copies")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     copies = F.floor("rate") + F.when(chance < F.col("rate") - F.floor("rate"), 1).otherwise(0)
-    return rated.select(F.col("id").alias(id_column), *members.columns[1:], "rate", copies.cast("int").alias("copies"))
+    return rated.select(F.col("id").alias(key), *members.columns[1:], "rate", copies.cast("int").alias("copies"))
 
 
 def mixed_rows(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_column: str = "doc_id") -> DataFrame:
     """``docs`` with every row as often as the mix asks for; columns stay as they are."""
-    copies = mix_to_targets(docs, labelled, targets, id_column).where("copies > 0").select(id_column, "copies")
-    repeated = docs.join(copies, id_column).withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    rows, key = own_ids(docs, id_column)
+    mix = _mix_unique(rows, key, labelled, targets, id_column, "text", 1.0).where("copies > 0")
+    times = mix.select(F.col(key).alias("_mixed_id"), F.col("copies").alias("_copies"))
+    repeated = rows.join(times, F.col(key) == F.col("_mixed_id"))
+    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def label_domains(labels: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.batches import hash_words, mix, releasing, runs
 from shoplake.llm.components import connected_components
+from shoplake.llm.identity import kept_rows, per_row
 from shoplake.session import new_work_dir
 from shoplake.sources.snapshot import read_raw
 
@@ -227,10 +228,21 @@ def near_groups(
     ``docs``: the id, ``n_shingles``, ``component_id`` (the smallest id reachable
     over links) and ``kept`` (it is that row).  A text with fewer words is one
     shingle; null texts and texts without words have an empty set and no links.
-    An empty table gives no rows.  Ids must be unique and not null.  A pair at
-    the threshold itself becomes a candidate with a probability of over 0.99999.
+    An empty table gives no rows.  Rows with a null or repeated id are documents
+    of their own; null is the smallest id.  A pair at the threshold itself
+    becomes a candidate with a probability of over 0.99999.
     ``block_shingles`` bounds what one task compares at once.
     """
+    return per_row(docs, id_column, _groups(text_column, words, percent, block_shingles), ["component_id"])
+
+
+def _groups(text_column: str, words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES):
+    return lambda docs, id_column: _unique_groups(docs, id_column, text_column, words, percent, block_shingles)
+
+
+def _unique_groups(
+    docs: DataFrame, id_column: str, text_column: str, words: int, percent: int, block_shingles: int
+) -> DataFrame:
     spark = docs.sparkSession
     path = new_work_dir(spark, "near-dedup")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
@@ -283,8 +295,7 @@ def near_groups(
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """``docs`` with the row of the smallest id of each group of near-duplicates; columns stay as they are."""
-    kept = near_groups(docs, id_column, text_column, **options).where("kept")
-    return docs.join(kept.select(F.col(id_column).alias("_kept_id")), docs[id_column] == F.col("_kept_id"), "left_semi")
+    return kept_rows(docs, id_column, _groups(text_column, **options))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.batches import hash_words, runs
+from shoplake.llm.identity import per_row
 from shoplake.session import new_work_dir
 from shoplake.sources.snapshot import read_raw
 
@@ -298,8 +299,15 @@ def score_texts(
     the text under single words with add-half smoothing and under the bigram
     model, which backs off to them.  Null texts count as empty and have the end
     token only.  An empty table gives no rows; without training rows every
-    probability is 1.  Ids must be unique and not null.
+    probability is 1.  Rows with a null or repeated id are scored one by one too.
     """
+    score = lambda rows, key: _score_unique(rows, trained, key, text_column, block_tokens, shard_tokens)
+    return per_row(docs, id_column, score)
+
+
+def _score_unique(
+    docs: DataFrame, trained: Column, id_column: str, text_column: str, block_tokens: int, shard_tokens: int
+) -> DataFrame:
     spark = docs.sparkSession
     path = new_work_dir(spark, "ngram-model")
     rows = docs.select(F.col(id_column).cast("long"), F.col(text_column), F.coalesce(trained, F.lit(False)))

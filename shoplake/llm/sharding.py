@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.llm.identity import own_ids, per_row
 from shoplake.session import new_work_dir
 from shoplake.sources.snapshot import read_raw
 
@@ -57,8 +58,16 @@ def shard_by_size(
     texts have no length.  Returns the id, ``size``, ``text_crc32`` (null for a
     null text), ``shard`` and ``slot`` (0, 1, 2 ... without gaps in a shard).
     Equal texts share a shard unless their copies make up over a hundredth of
-    one.  An empty table gives no rows.  Ids must be unique and not null.
+    one.  An empty table gives no rows.  Rows with a null or repeated id are
+    records of their own.
     """
+    shard = lambda rows, key: _shard_unique(rows, shards, key, text_column, ranges_per_shard, cell_rows)
+    return per_row(docs, id_column, shard)
+
+
+def _shard_unique(
+    docs: DataFrame, shards: int, id_column: str, text_column: str, ranges_per_shard: int, cell_rows: int
+) -> DataFrame:
     spark = docs.sparkSession
     path = new_work_dir(spark, "sharding")
     docs.select(
@@ -115,9 +124,12 @@ def shard_by_size(
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, id_column: str = "doc_id") -> None:
-    """Write ``docs`` as Parquet with a folder ``shard=N`` per shard."""
-    placed = shard_by_size(docs, shards, id_column).select(id_column, "shard")
-    docs.join(placed, id_column).write.partitionBy("shard").parquet(path)
+    """Write ``docs`` as Parquet with a folder ``shard=N`` per shard; a column of that name is replaced."""
+    rows, key = own_ids(docs, id_column)
+    placed = shard_by_size(rows, shards, key).select(F.col(key).alias("_placed_id"), "shard")
+    joined = rows.drop("shard").join(placed, F.col(key) == F.col("_placed_id"))
+    columns = [c for c in docs.columns if c != "shard"]
+    joined.select(*columns, "shard").write.partitionBy("shard").parquet(path)
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

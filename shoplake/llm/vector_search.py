@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.batches import runs
+from shoplake.llm.identity import per_row
 from shoplake.sources.snapshot import read_raw
 
 NEIGHBOURS = 5
@@ -110,8 +111,15 @@ def nearest_vectors(
     go to the smaller id, and a query gets fewer rows if there are fewer
     candidates.  Vectors that are null, empty, zero, or hold a null or
     non-finite component take no part; only vectors of equal length are
-    compared.  Ids must be unique and not null.
+    compared.  Rows with a null or repeated id are vectors of their own.
     """
+    search = lambda rows, key: _search_unique(rows, asked, key, vector_column, k, query_block, candidate_block)
+    return per_row(vectors, id_column, search, ["query_id"])
+
+
+def _search_unique(
+    vectors: DataFrame, asked: Column, id_column: str, vector_column: str, k: int, query_block: int, candidate_block: int
+) -> DataFrame:
     finite = F.forall(
         vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
     ) & F.exists(vector_column, lambda x: x != 0)

@@ -24,6 +24,22 @@ def test_turns_are_read_back_from_the_output(spark):
     assert chat_format.format_conversations(table.where("false")).count() == 0
 
 
+def test_turns_without_a_conversation_are_one_of_their_own(spark):
+    rows = [(None, 0, "user", "made-up"), (None, 0, "user", "made-up"), (1, 0, "assistant", "text")]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").coalesce(1)
+    found = {r.conv_id: len(r.spans) for r in chat_format.format_conversations(table).collect()}
+    assert found == {None: 2, 1: 1}
+
+
+def test_vectors_with_null_and_repeated_ids(spark):
+    rows = [(None, [1.0, 2.0]), (50, [1.0, 2.0]), (50, [1.0, 2.0]), (51, [2.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") == 50).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id or 0) for r in found) == [
+        (50, 1, 0), (50, 1, 0), (50, 2, 50), (50, 2, 50), (50, 3, 51), (50, 3, 51)
+    ]
+
+
 def test_a_template_that_rewrites_history_is_detected():
     numbered = lambda turns: f"{len(turns)} turns: " + " ".join(t for _, t in turns)
     assert chat_format.locate_turns(numbered, [("user", "a"), ("user", "b")])[1] is None

@@ -64,6 +64,39 @@ def test_an_empty_table_gives_no_rows(docs, operator):
     assert operator(docs.where("false")).count() == 0
 
 
+# Made-up rows with null and repeated ids, some of them whole copies.
+LOOSE = [
+    (None, "alone here"), (None, None), (None, TEXTS[6]), (1, TEXTS[6]), (1, TEXTS[6]), (2, TEXTS[8]),
+    (3, "other words here"), (3, "different things"), (3, "other words here"), (4, None), (4, None),
+]
+
+
+@pytest.fixture(scope="module")
+def loose(spark):
+    clashing = "doc_id long, text string, copies int, shard string, kept int"
+    return spark.createDataFrame([(i, t, 7, "x", 0) for i, t in LOOSE], clashing).repartition(3)
+
+
+@pytest.mark.parametrize("operator", [ALL[i] for i in (0, 2, 4, 5, 6, 7, 8)])
+def test_every_row_has_a_result_whatever_its_id(loose, operator):
+    assert Counter(r.doc_id for r in operator(loose).collect()) == Counter(i for i, _ in LOOSE)
+
+
+def test_one_row_stays_of_copies_that_share_an_id(loose):
+    exact = exact_dedup.drop_exact_copies(loose)
+    assert exact.columns == loose.columns
+    assert Counter((r.doc_id, r.text) for r in exact.collect()) == Counter(
+        {(None, "alone here"), (1, TEXTS[6]), (2, TEXTS[8]), (3, "other words here"), (3, "different things"), (4, None)}
+    )
+    near = Counter(r.text for r in near_dedup.drop_near_copies(loose).collect())
+    assert near == Counter({"alone here": 1, TEXTS[6]: 1, "other words here": 1, "different things": 1, None: 3})
+
+
+def test_written_shards_hold_every_row_once(spark, loose, tmp_path):
+    sharding.write_shards(loose, str(tmp_path / "out"), shards=3)
+    assert Counter((r.doc_id, r.text) for r in spark.read.parquet(str(tmp_path / "out")).collect()) == Counter(LOOSE)
+
+
 @pytest.mark.parametrize("table_bytes", [exact_dedup.TABLE_BYTES, 100])
 def test_exact_groups(docs, table_bytes):
     groups = defaultdict(list)
@@ -176,6 +209,20 @@ def test_held_out_languages(spark, sf001):
     assert right >= 0.97 * n > 0
 
 
+def test_the_mix_keeps_good_text_and_leaves_toxic_text_out(spark):
+    # Made-up texts: "vile" and its inflected forms mark the toxic ones; one in five labels is held back.
+    rows = []
+    for i in range(400):
+        words = [f"w{(i * 7 + k * k) % 90}" for k in range(30)]
+        toxic = i % 8 == 0
+        rows.append((i, " ".join([*words, f"vile{i % 5}."] if toxic else words), "toxic" if toxic else "good"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    labelled = table.where("pmod(doc_id, 5) != 0").select("doc_id", "domain")
+    mix = mixing.mix_to_targets(table.drop("domain"), labelled, mixing.TARGETS)
+    for r in mix.join(table, "doc_id").groupBy("domain").agg(F.min("rate").alias("low"), F.max("rate").alias("high")).collect():
+        assert r.low > 0.95 if r.domain == "good" else r.high < 0.1
+
+
 def test_the_mix_meets_its_targets(spark, sf001):
     mix = mixing.document_mix(spark, sf001)
     tokens = [F.sum(F.col("rate") * F.col("n_tokens") * F.col(f"p_{d}")) for d in mixing.TARGETS]
