@@ -34,18 +34,23 @@ def quality_domain() -> Column:
     return F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
 
 
-def _features(text: str) -> Column:
-    """What the classifier sees of a text: distinct word beginnings, how varied its words are, and an empty string.
+def _with_features(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``features`` in place of ``text``: word beginnings, how varied they are, and an empty string.
 
     Beginnings of four letters stand for all inflected forms of a word.  The
-    variety of texts of at least 20 words is the share of distinct words in eighths.
+    variety of texts of at least 20 words is the share of distinct beginnings in
+    eighths.  Each step's column is used more than once by the next, so that
+    Spark computes it once per text; for the same reason no filter may be
+    derived from it, as a plain ``explode`` would.
     """
-    plain = F.translate(F.lower(F.coalesce(text, F.lit(""))), ".,;:!?\"()\n\r\t", " " * 12)
-    words = F.split(plain, " ")
-    variety = F.round(8 * F.size(F.array_distinct(words)) / F.size(words)).cast("int")
-    variety = F.when(F.size(words) >= 20, F.concat(F.lit("variety "), variety)).otherwise("")
-    stems = F.transform(words, lambda word: F.substring(word, 1, STEM_LETTERS))
-    return F.array_distinct(F.concat(F.array(F.lit(""), variety), stems))
+    others = [c for c in docs.columns if c != "text"]
+    plain = F.translate(F.lower(F.coalesce("text", F.lit(""))), ".,;:!?\"()\n\r\t", " " * 12)
+    words = docs.select(*others, F.split(plain, " ").alias("words"))
+    stems = F.array_distinct(F.transform("words", lambda word: F.substring(word, 1, STEM_LETTERS)))
+    stemmed = words.select(*others, F.size("words").alias("n_words"), stems.alias("stems"))
+    variety = F.concat(F.lit("variety "), F.round(8 * F.size("stems") / F.col("n_words")).cast("int"))
+    marks = F.when(F.col("n_words") >= 20, F.array(F.lit(""), variety)).otherwise(F.array(F.lit("")))
+    return stemmed.select(*others, F.concat(marks, F.array_remove("stems", "")).alias("features"))
 
 
 def _weights(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], labelled_rows: int, n_features: int) -> DataFrame:
@@ -54,7 +59,7 @@ def _weights(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], lab
     n = max(labelled.count(), 1)
     drawn = F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) < F.lit(1_000_000 * labelled_rows / n)
     sample = docs.join(F.broadcast(labelled.where(drawn)), "label_id")  # about labelled_rows ids
-    seen = sample.select("domain", F.explode(_features("text")).alias("feature"))
+    seen = _with_features(sample.select("domain", "text")).select("domain", F.explode_outer("features").alias("feature"))
     counts = seen.groupBy("feature").agg(*[F.count_if(F.col("domain") == d).alias(d) for d in domains])
     path = new_work_dir(counts.sparkSession, "mixing-features")
     counts.write.parquet(path)
@@ -103,9 +108,8 @@ def domain_posteriors(
     domains = list(shares)
     weights = _weights(docs, labelled, shares, labelled_rows, n_features)
     tokens = F.when(F.length("text") > 0, F.size(F.split("text", " "))).otherwise(0).cast("long")
-    # The first step computes both columns once per text, the second only repeats them.
-    split = docs.select("id", tokens.alias("n_tokens"), _features("text").alias("features"))
-    features = split.select("id", "n_tokens", F.explode("features").alias("feature"))
+    split = _with_features(docs.select("id", tokens.alias("n_tokens"), "text"))
+    features = split.select("id", "n_tokens", F.explode_outer("features").alias("feature"))
     sums = (
         features.join(F.broadcast(weights), "feature")  # n_features + 1 rows
         .groupBy("id")
