@@ -24,6 +24,12 @@ TARGETS = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
 LABELLED_ROWS = 20_000
 FEATURES = 3_000
 STEM_LETTERS = 4
+STYLED_WORDS = 20
+#: Begins the feature for a text's style; word beginnings hold no space.
+STYLE = "style"
+#: What is neither a capital nor a symbol.
+ORDINARY = r"[\p{Ll}\p{Lm}\p{Lo}\p{M}\p{N}\s\p{Z}.,;:'\"()-]+"
+NO_WORD = r"[^\p{L}\p{M}\p{N}]+"
 #: A feature is telling if a chi-square test finds it and some domain has it this many times as often as all.
 LEAST_SURPRISE, LEAST_RATIO = 15.0, 4.0
 ROUNDS = 40
@@ -34,23 +40,48 @@ def quality_domain() -> Column:
     return F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
 
 
+def _share_level(part: Column, whole: Column) -> Column:
+    """0 if ``part`` is over a quarter of ``whole``, 1 if over a sixteenth, 2 if over a 64th, else 3."""
+    return sum((F.when(part * least > whole, 0).otherwise(1) for least in (4, 16, 64)), F.lit(0))
+
+
 def _with_features(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``features`` in place of ``text``: word beginnings, how varied they are, and an empty string.
+    """``docs`` with ``features`` in place of ``text``: word beginnings, the style of writing, and an empty string.
 
     Beginnings of four letters stand for all inflected forms of a word.  The
-    variety of texts of at least 20 words is the share of distinct beginnings in
-    eighths.  Each step's column is used more than once by the next, so that
-    Spark computes it once per text; for the same reason no filter may be
-    derived from it, as a plain ``explode`` would.
+    style joins three levels: the shares of capitals and of symbols among the
+    characters, and the share of distinct beginnings among the words.  It is
+    one feature because poor text mostly stands out in only one of them.  Texts
+    of under ``STYLED_WORDS`` words share a style.  Each step's column is used more than
+    once by the next, so that Spark computes it once per text; for the same
+    reason no filter may be derived from it, as a plain ``explode`` would.
     """
     others = [c for c in docs.columns if c != "text"]
-    plain = F.translate(F.lower(F.coalesce("text", F.lit(""))), ".,;:!?\"()\n\r\t", " " * 12)
-    words = docs.select(*others, F.split(plain, " ").alias("words"))
+    text = F.coalesce("text", F.lit(""))
+    plain = F.regexp_replace(F.lower(text), NO_WORD, " ")
+    words = docs.select(
+        *others,
+        F.split(plain, " ").alias("words"),
+        F.length(text).alias("n_chars"),
+        F.regexp_replace(text, ORDINARY, "").alias("unusual"),
+    )
     stems = F.array_distinct(F.transform("words", lambda word: F.substring(word, 1, STEM_LETTERS)))
-    stemmed = words.select(*others, F.size("words").alias("n_words"), stems.alias("stems"))
-    variety = F.concat(F.lit("variety "), F.round(8 * F.size("stems") / F.col("n_words")).cast("int"))
-    marks = F.when(F.col("n_words") >= 20, F.array(F.lit(""), variety)).otherwise(F.array(F.lit("")))
-    return stemmed.select(*others, F.concat(marks, F.array_remove("stems", "")).alias("features"))
+    symbols = F.length(F.regexp_replace("unusual", r"\p{Lu}+", ""))
+    stemmed = words.select(
+        *others,
+        "n_chars",
+        F.size("words").alias("n_words"),
+        stems.alias("stems"),
+        F.length("unusual").alias("n_unusual"),
+        symbols.alias("n_symbols"),
+    )
+    levels = [
+        _share_level(F.col("n_unusual") - F.col("n_symbols"), F.col("n_chars")),
+        _share_level(F.col("n_symbols"), F.col("n_chars")),
+        F.round(4 * F.size("stems") / F.col("n_words")).cast("int"),
+    ]
+    style = F.when(F.col("n_words") >= STYLED_WORDS, F.concat_ws(" ", F.lit(STYLE), *levels)).otherwise(f"{STYLE} short")
+    return stemmed.select(*others, F.concat(F.array(F.lit(""), style), F.array_remove("stems", "")).alias("features"))
 
 
 def _weights(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], labelled_rows: int, n_features: int) -> DataFrame:
@@ -76,8 +107,9 @@ def _weights(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], lab
         Column.__add__, [F.pow(F.col(d) - overall * of[d], 2) / (overall * of[d] + 1) for d in domains]
     )
     strength = reduce(F.greatest, chance.values()) if len(domains) > 1 else chance[domains[0]]
+    is_style = F.col("feature").startswith(f"{STYLE} ")
     telling = (
-        counts.where("feature != ''")
+        counts.where((F.col("feature") != "") & ~is_style)
         .where((surprise > LEAST_SURPRISE) & (strength > LEAST_RATIO * overall))
         .orderBy(F.desc(surprise), "feature")
         .limit(n_features)
@@ -88,7 +120,9 @@ def _weights(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], lab
     prior = {d: math.log((of[d] + shares[d] / total + 1e-6) / (sum(of.values()) + 1)) for d in domains}
     absent = telling.agg(*[(F.coalesce(F.sum(f"absent_{d}"), F.lit(0.0)) + prior[d]).alias(f"log_{d}") for d in domains])
     logs = [f"log_{d}" for d in domains]
-    return telling.select("feature", *logs).unionByName(absent.select(F.lit("").alias("feature"), *logs))
+    # Every text has exactly one style, so the absence of the others says nothing more.
+    styles = counts.where(is_style).select("feature", *[F.log(chance[d]).alias(f"log_{d}") for d in domains])
+    return telling.select("feature", *logs).unionByName(styles).unionByName(absent.select(F.lit("").alias("feature"), *logs))
 
 
 def domain_posteriors(

@@ -20,7 +20,7 @@ from shoplake.llm import (
     sharding,
     token_counts,
 )
-from tests.conftest import duck_over, rows_of, sql_rows
+from tests.conftest import data_dir, duck_over, rows_of, sql_rows
 
 BASE = [f"word{i}" for i in range(60)]
 # Made-up texts: nulls, blanks, copies, case variants, near copies, control strings, a very long one.
@@ -230,3 +230,13 @@ def test_the_mix_meets_its_targets(spark, sf001):
     for share, target in zip(sums[:3], mixing.TARGETS.values(), strict=True):
         assert share / sum(sums[:3]) == pytest.approx(target, abs=0.02)
     assert sums[3] >= 0 and sums[4] <= 1
+
+
+def test_poor_text_has_its_target_share_by_held_out_labels(spark):
+    folder = data_dir("sf0.1")
+    labels = mixing.label_domains(spark.read.parquet(f"{folder}/labels.parquet")).where("domain IS NOT NULL").distinct()
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    mix = mixing.mix_to_targets(spark.read.parquet(f"{folder}/documents.parquet"), labels.where(~held_out), mixing.TARGETS)
+    tokens = mix.join(labels.where(held_out), "doc_id").groupBy("domain").agg(F.sum(F.col("rate") * F.col("n_tokens")))
+    shares = dict(tokens.collect())
+    assert shares["poor"] / sum(shares.values()) == pytest.approx(mixing.TARGETS["poor"], abs=0.02)
