@@ -4,13 +4,15 @@ Records are ordered by a hash of their text, then by a hash of their id, so
 equal texts lie side by side.  A sample weighted by size gives splitters that
 cut this order into ranges of similar size; a text with very many copies spans
 several splitters and is cut at ids.  Ranges that still hold too many records
-are subdivided.  Running sums inside the ranges, and over the short table of
+are subdivided by the hash of the text, and texts with too many copies for one
+part by ids.  Running sums inside the ranges, and over the short table of
 ranges, then give every record its exact place, and shards are equal cuts.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ RANGES_PER_SHARD = 8
 SAMPLES_PER_RANGE = 16
 CELL_ROWS = 500_000
 RECORD_BYTES = 8
+LEAST_TIE = -(1 << 63)
 
 
 def _range_of(splitters: list[tuple[int, int]]) -> Column:
@@ -65,6 +68,42 @@ def shard_by_size(
     return per_row(docs, id_column, shard)
 
 
+def _with_cells(ranged: DataFrame, cell_rows: int) -> tuple[DataFrame, list[str]]:
+    """Rows with the columns that name their cell of about ``cell_rows`` rows, and these columns' names.
+
+    Hashes are spread evenly, so equal steps between a range's least and
+    greatest hash give even parts, and copies of a text share one.  Only a text
+    with more copies than a cell may hold (a ``crowd``, numbered from 1 in its
+    part) is dealt over several pieces, by ids.
+    """
+    spans = ranged.groupBy("range").agg(
+        F.ceil(F.count("*") / F.lit(cell_rows)).alias("parts"),
+        F.min("hash").cast("double").alias("least"),
+        F.max("hash").cast("double").alias("greatest"),
+    )
+    step = F.col("parts") * (F.col("hash").cast("double") - F.col("least")) / (F.col("greatest") - F.col("least") + 1)
+    parted = (
+        ranged.join(F.broadcast(spans), "range")  # at most one row a range
+        .withColumn("part", F.least(F.floor(step), F.col("parts") - 1))
+        .drop("parts", "least", "greatest")
+    )
+    full = parted.groupBy("range", "part").agg(F.count("*").alias("rows")).where(F.col("rows") > cell_rows).drop("rows")
+    crowds = (
+        parted.join(F.broadcast(full), ["range", "part"])  # fewer rows than there are cells
+        .groupBy("range", "part", "hash")
+        .agg(F.ceil(F.count("*") / F.lit(cell_rows)).alias("pieces"))
+        .where("pieces > 1")
+        .withColumn("crowd", F.row_number().over(Window.partitionBy("range", "part").orderBy("hash")))
+    )
+    placed = (
+        parted.join(F.broadcast(crowds), ["range", "part", "hash"], "left")  # fewer rows than there are cells
+        .withColumn("crowd", F.coalesce("crowd", F.lit(0)))
+        .withColumn("piece", F.coalesce(F.pmod("tie", "pieces"), F.lit(0)))
+        .drop("pieces")
+    )
+    return placed, ["range", "part", "crowd", "piece"]
+
+
 def _shard_unique(
     docs: DataFrame, shards: int, id_column: str, text_column: str, ranges_per_shard: int, cell_rows: int
 ) -> DataFrame:
@@ -85,22 +124,27 @@ def _shard_unique(
     drawn = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) < chance * (1 << 30)
     sample = sorted(tuple(r) for r in records.where(drawn).select("hash", "tie").collect())
     splitters = [sample[len(sample) * i // ranges] for i in range(1, ranges)] if sample else []
+    cuts = Counter(text for text, _ in splitters)
+    # A text at a single splitter is small enough to stay whole: the cut goes before its first copy.
+    splitters = [(text, tie if cuts[text] > 1 else LEAST_TIE) for text, tie in splitters]
     ranged = records.withColumn("range", _range_of(sorted(set(splitters))))
-
-    parts = ranged.groupBy("range").agg(F.ceil(F.count("*") / F.lit(cell_rows)).alias("parts"))
-    cell = ["range", "part"]
-    placed = ranged.join(F.broadcast(parts), "range").withColumn("part", F.pmod("tie", "parts"))  # at most one row a range
+    placed, cell = _with_cells(ranged, cell_rows)
     sums = placed.groupBy(*cell).agg(F.sum("size").alias("bytes"))
     before = Window.orderBy(*cell).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select(*cell, F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("start"))
+    starts = sums.select(*cell, "bytes", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("start"))
+    # The cells of a text with many copies lie side by side and hold nothing else.
+    pieces = Window.partitionBy("range", "part", "crowd")
+    starts = starts.select(
+        *cell, "start", F.min("start").over(pieces).alias("crowd_at"), F.sum("bytes").over(pieces).alias("crowd_bytes")
+    )
 
     within = Window.partitionBy(*cell).orderBy("hash", "tie", "id").rowsBetween(Window.unboundedPreceding, -1)
     copies = Window.partitionBy(*cell, "hash")
     placed = (
         placed.join(starts, cell)
         .withColumn("at", F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .withColumn("text_at", F.min("at").over(copies))
-        .withColumn("text_bytes", F.sum("size").over(copies))
+        .withColumn("text_at", F.when(F.col("crowd") == 0, F.min("at").over(copies)).otherwise(F.col("crowd_at")))
+        .withColumn("text_bytes", F.when(F.col("crowd") == 0, F.sum("size").over(copies)).otherwise(F.col("crowd_bytes")))
     )
     together = F.col("text_bytes") * (100 * shards) <= total
     centre = F.when(together, F.col("text_at") + F.col("text_bytes") / 2).otherwise(F.col("at") + F.col("size") / 2)

@@ -202,6 +202,19 @@ def test_shards_are_even_and_slots_have_no_gaps(docs, cell_rows):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+@pytest.mark.parametrize("cell_rows", [sharding.CELL_ROWS, 40, 3])
+def test_copies_share_a_shard(spark, cell_rows):
+    # Made-up texts: 2,000 pairs of copies, and ten rows each without a text and with an empty one.
+    texts = [*[f"text number {i % 2000} of some length" for i in range(4000)], *[None, ""] * 10]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards, slots = defaultdict(set), defaultdict(list)
+    for r in sharding.shard_by_size(table, shards=8, cell_rows=cell_rows).collect():
+        shards[texts[r.doc_id]].add(r.shard)
+        slots[r.shard].append(r.slot)
+    assert len(shards) == 2002 and all(len(s) == 1 for s in shards.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_held_out_languages(spark, sf001):
     known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = language_id.document_languages(spark, sf001).join(known, "doc_id").where("held_out")
