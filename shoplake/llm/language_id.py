@@ -29,6 +29,10 @@ PIECE_LETTERS = 8
 TABLE_WORDS = 200_000
 DOCUMENTS_PER_LANGUAGE = 2_000
 ROUNDS = 2
+#: A text is in no known language if its log-likelihood per letter is so far below that of 99% of the labelled texts.
+FAR_BELOW = 1.0
+#: Log-likelihood that any text may lose to a name or a rare word without a worse fit.
+ODD_WORD = 10.0
 
 _WORD = re.compile(rf"[^\W\d_]{{1,{LETTERS_AT_ONCE}}}")
 _UNKNOWN = 1e-7
@@ -127,6 +131,17 @@ def _expected(lattice: PieceLattice, model: LanguageModel):
     return run
 
 
+def _labelled_sample(known: DataFrame, documents_per_language: int) -> tuple[list[tuple[str, int]], DataFrame]:
+    """All languages with their number of rows, and (``lang``, ``text``) of about so many rows of each."""
+    known = known.where("lang IS NOT NULL AND text IS NOT NULL")
+    sizes = sorted((r["lang"], r["count"]) for r in known.groupBy("lang").count().collect())
+    chance = F.lit(0.0)
+    for language, count in sizes:
+        chance = F.when(F.col("lang") == language, min(1.0, documents_per_language / count)).otherwise(chance)
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < chance * 1_000_000
+    return sizes, known.where(drawn).select("lang", "text")
+
+
 def fit_languages(
     known: DataFrame,
     lattice: PieceLattice,
@@ -139,19 +154,13 @@ def fit_languages(
     their id, are read in full.  What reaches the driver is one number per
     piece and language.  Rows with a null language or text are ignored.
     """
-    known = known.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = sorted((r["lang"], r["count"]) for r in known.groupBy("lang").count().collect())
+    sizes, sample = _labelled_sample(known, documents_per_language)
     languages, counts = [s[0] for s in sizes], np.array([s[1] for s in sizes], dtype=float)
     pieces = len(lattice.pieces)
     even = np.array([100.0 ** -len(p) for p in lattice.pieces] + [_UNKNOWN])
     model = LanguageModel(languages, np.log(counts / max(counts.sum(), 1)), np.tile(even[:, None], len(languages)))
     if not languages:
         return model
-    chance = F.lit(0.0)
-    for language, count in sizes:
-        chance = F.when(F.col("lang") == language, min(1.0, documents_per_language / count)).otherwise(chance)
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < chance * 1_000_000
-    sample = known.where(drawn).select("lang", "text")
     for _ in range(rounds):
         uses = np.zeros((pieces + 1, len(languages)))
         found = sample.mapInArrow(releasing(_expected(lattice, model)), "piece long, language long, uses double")
@@ -170,8 +179,11 @@ class LanguageIdentifier:
         self.table: dict[str, int] = {}
         self.scores = np.zeros((0, len(model.languages)))
 
-    def identify(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        """The most likely language of every text and its posterior probability."""
+    def identify(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
+        """The most likely language of every text, its posterior probability, and how well the text fits it.
+
+        The fit is the log-likelihood per letter, with ``ODD_WORD`` remitted.
+        """
         if len(self.table) > TABLE_WORDS:
             self.table, self.scores = {}, self.scores[:0]
         found = [_WORD.findall((t or "").lower()) for t in texts]
@@ -180,17 +192,20 @@ class LanguageIdentifier:
         table.update(zip(new, range(len(table), len(table) + len(new)), strict=True))
         parts = [np.log(self.lattice.forward(new[i : i + 4000], model.odds)) for i in range(0, len(new), 4000)]
         self.scores = np.concatenate([self.scores, *parts])
-        languages, odds = [], []
+        languages, odds, fits = [], [], []
         for words in found:
             if not words or not model.languages:
                 languages.append(UNDETERMINED)
                 odds.append(0.0)
+                fits.append(0.0)
                 continue
-            total = self.scores[[table[w] for w in words]].sum(axis=0) + model.prior
+            likelihood = self.scores[[table[w] for w in words]].sum(axis=0)
+            total = likelihood + model.prior
             best = int(total.argmax())
             languages.append(model.languages[best])
             odds.append(float(1 / np.exp(total - total[best]).sum()))
-        return languages, odds
+            fits.append(min(0.0, float(likelihood[best]) + ODD_WORD) / sum(map(len, words)))
+        return languages, odds, fits
 
 
 def _parts(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -203,7 +218,7 @@ def _predict(lattice: PieceLattice, model: LanguageModel):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = LanguageIdentifier(lattice, model)
         for batch in _parts(batches):
-            languages, odds = identifier.identify(batch.column("text").to_pylist())
+            languages, odds, _ = identifier.identify(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(odds, pa.float64())],
                 names=["doc_id", "lang_pred", "score"],
@@ -212,12 +227,33 @@ def _predict(lattice: PieceLattice, model: LanguageModel):
     return run
 
 
-def _recognised(lattice: PieceLattice, model: LanguageModel, least_score: float):
+def _fits(lattice: PieceLattice, model: LanguageModel):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = LanguageIdentifier(lattice, model)
         for batch in _parts(batches):
-            languages, odds = identifier.identify(batch.column("text").to_pylist())
-            keep = [x != UNDETERMINED and p >= least_score for x, p in zip(languages, odds, strict=True)]
+            languages, _, fits = identifier.identify(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(fits, pa.float64())], names=["lang", "fit"])
+
+    return run
+
+
+def least_fits(known: DataFrame, lattice: PieceLattice, model: LanguageModel) -> dict[str, float]:
+    """The fit that a text needs to count as one in a language, from rows of (``doc_id``, ``lang``, ``text``)."""
+    _, sample = _labelled_sample(known, DOCUMENTS_PER_LANGUAGE)
+    fits = sample.mapInArrow(releasing(_fits(lattice, model)), "lang string, fit double")
+    return {r["lang"]: r["low"] - FAR_BELOW for r in fits.groupBy("lang").agg(F.percentile_approx("fit", 0.01).alias("low")).collect()}
+
+
+def _recognised(lattice: PieceLattice, model: LanguageModel, least_score: float, least_fit: dict[str, float]):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        identifier = LanguageIdentifier(lattice, model)
+        for batch in _parts(batches):
+            texts = batch.column("text").to_pylist()
+            if model.languages:
+                found = zip(*identifier.identify(texts), strict=True)
+                keep = [x != UNDETERMINED and p >= least_score and fit >= least_fit.get(x, -np.inf) for x, p, fit in found]
+            else:
+                keep = [_WORD.search(t or "") is not None for t in texts]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
     return run
@@ -240,10 +276,16 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def reject_unknown_languages(docs: DataFrame, model_bytes: bytes, least_score: float = 0.5) -> DataFrame:
-    """``docs`` whose language is recognised with a probability of at least ``least_score``; columns stay."""
+    """``docs`` whose language is recognised with a probability of at least ``least_score``; columns stay.
+
+    Texts that fit their most likely language far worse than labelled texts do
+    are in none of the known ones.  If no row has a language, all texts with a
+    letter stay.
+    """
     lattice = PieceLattice(vocabulary(model_bytes))
     model = fit_languages(docs, lattice)
-    return docs.mapInArrow(releasing(_recognised(lattice, model, least_score)), docs.schema)
+    least_fit = least_fits(docs, lattice, model) if model.languages else {}
+    return docs.mapInArrow(releasing(_recognised(lattice, model, least_score, least_fit)), docs.schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -222,6 +222,22 @@ def test_held_out_languages(spark, sf001):
     assert right >= 0.97 * n > 0
 
 
+def test_only_texts_in_no_known_language_are_rejected(spark, sf001):
+    known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang", "text")
+    # Made-up texts: two in languages that no label names, letter noise, and one without a letter.
+    odd = [
+        "Это простой русский текст о погоде и природе", "Wszyscy ludzie rodzą się wolni i równi pod względem swych praw",
+        " ".join("qxzjvkw"[i % 7 :] + "wkpqx"[i % 5 :] for i in range(40)), "123 456",
+    ]
+    foreign = spark.createDataFrame([(-1 - i, None, t) for i, t in enumerate(odd)], known.schema)
+    both, model = known.unionByName(foreign), piece_encode.read_model()
+    kept = {r.doc_id for r in language_id.reject_unknown_languages(both, model).select("doc_id").collect()}
+    with_letters = {r.doc_id for r in known.where("text RLIKE '\\\\p{L}'").select("doc_id").collect()}
+    assert kept == with_letters
+    unlabelled = foreign.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in language_id.reject_unknown_languages(unlabelled, model).collect()} == {-1, -2, -3}
+
+
 def test_the_mix_keeps_good_text_and_leaves_toxic_text_out(spark):
     # Made-up texts: "vile" and its inflected forms mark the toxic ones; one in five labels is held back.
     rows = []
