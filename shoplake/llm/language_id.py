@@ -25,7 +25,6 @@ from shoplake.sources.snapshot import read_raw
 
 UNDETERMINED = "und"
 LETTERS_AT_ONCE = 24
-PIECE_LETTERS = 8
 TABLE_WORDS = 200_000
 DOCUMENTS_PER_LANGUAGE = 2_000
 ROUNDS = 2
@@ -44,7 +43,8 @@ class PieceLattice:
     """All pieces of a vocabulary that can begin at each letter of many words at once."""
 
     def __init__(self, pieces: Iterable[str]):
-        self.pieces = sorted({p for p in pieces if len(p) <= PIECE_LETTERS and p.strip(MARKER).isalpha() and p == p.lower()})
+        self.pieces = sorted({p for p in pieces if p.strip(MARKER).isalpha() and p == p.lower()})
+        self.longest = max(map(len, self.pieces), default=1)
         keys = np.array([self._key(p) for p in self.pieces], dtype=np.uint64)
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
@@ -73,7 +73,7 @@ class PieceLattice:
         steps = []
         for at in range(longest):
             key = np.zeros(len(marked), dtype=np.uint64)
-            for size in range(1, min(PIECE_LETTERS, longest - at) + 1):
+            for size in range(1, min(self.longest, longest - at) + 1):
                 key = key * _BASE + letters[:, at + size - 1]
                 inside = np.flatnonzero(sizes >= at + size)
                 place = np.minimum(np.searchsorted(self.keys, key[inside]), len(self.keys) - 1)

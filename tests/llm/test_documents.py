@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -215,6 +216,14 @@ def test_copies_share_a_shard(spark, cell_rows):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_likelihoods_sum_all_segmentations_also_with_long_pieces():
+    odds = {"func": 0.2, "tion": 0.3, "▁function": 0.5}
+    lattice = language_id.PieceLattice(odds)
+    table = np.array([[odds[p]] for p in lattice.pieces] + [[0.1]])  # the last for single letters and the marker
+    ways = 0.5 + 0.1 * (0.2 + 0.1**4) * (0.3 + 0.1**4)
+    assert lattice.forward(["function"], table)[0, 0] == pytest.approx(ways)
+
+
 def test_held_out_languages(spark, sf001):
     known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = language_id.document_languages(spark, sf001).join(known, "doc_id").where("held_out")
