@@ -11,6 +11,8 @@ and ``date`` (their values may be null).  ``[]`` is accepted with no records.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,3 +87,9 @@ def record_text(e: Column, key: str) -> Column:
 def record_json(e: Column) -> Column:
     """The record as one line of JSON text, all keys kept."""
     return F.to_json(e)
+
+
+def other_keys(e: Column, keys: Iterable[str]) -> Column:
+    """All keys of a record but ``keys``, with their values, as JSON text in the order of the keys; NULL if none."""
+    others = F.map_filter(_as_object(e), lambda key, _: ~key.isin(list(keys)))
+    return F.when(F.size(others) > 0, F.to_json(others))

@@ -54,13 +54,15 @@ def accepted_elements(replies: DataFrame, keep=("reply_id", "run_date", "fetched
     return ok.select(*keep, F.explode(J.elements(v)).alias("e"))
 
 
-def records_of(elements: DataFrame, keep) -> DataFrame:
+def records_of(elements: DataFrame, keep, whole: bool = False) -> DataFrame:
+    """Records as columns; with ``whole`` also ``extra``, all their other keys as JSON text."""
     e = F.col("e")
     return elements.select(
         *keep,
         J.record_product_id(e).alias("product_id"),
         J.record_text(e, "date").alias("date"),
         J.record_text(e, "note").alias("note"),
+        *([J.other_keys(e, RECORD_COLUMNS).alias("extra")] if whole else []),
     )
 
 

@@ -1,13 +1,15 @@
 """Out-of-stock history: which run dates reported each (product, date) pair.
 
-The pairs of each run date are stored apart, so merging a date writes that date
-alone, merging it again changes nothing, and a corrected date withdraws the
-pairs it no longer reports.  The published history (first and last run date of
-each pair and their count) is one aggregation over the stored pairs, whatever
-the order in which they came.  Layout::
+Every merge of run dates is one version of the store, however many dates it
+brings, and a date's pairs are those of the newest version that covers it.  So
+merging a date again changes nothing, and a corrected date withdraws the pairs
+it no longer reports.  The published history (first and last run date of each
+pair and their count) is one aggregation over the stored pairs, whatever the
+order in which they came.  Layout::
 
-    <path>/batch=days/run_date=<date>/     dates merged whole
-    <path>/batch=<number>/run_date=<date>/ what one batch of a stream added
+    <path>/version=<n>/        run dates merged together
+    <path>/batch=<number>/     what one batch of a stream added
+    <path>/batches_to=<number> all earlier batches of the stream together
 
 Feed one store by whole dates or by a stream, not by both.
 """
@@ -18,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.plans import feed
-from shoplake.plans.stages import empty_leaf, overwrite_dates
-from shoplake.session import list_children, path_exists
-from shoplake.sources.files import iso
+from shoplake.session import matching_paths
+from shoplake.sources.files import SUCCESS_MARKER, iso, new_version, versions
 
 KEY = ["product_id", "date"]
-STORED_SCHEMA = "product_id int, date date, batch string, run_date date"
-DAYS = "days"
+STORED_SCHEMA = "run_date date, product_id int, date date, reported boolean"
+#: A stream's batches are put together whenever so many have come.
+BATCHES_TOGETHER = 50
 
 
 def day_pairs(silver: DataFrame) -> DataFrame:
@@ -59,20 +61,43 @@ class HistoryStore:
 
         Name in ``run_dates`` the dates that were merged; those without pairs are emptied.
         """
-        days = f"{self.path}/batch={DAYS}"
-        overwrite_dates(pairs, days, "parquet")
+        merged = self.spark.createDataFrame([(iso(d),) for d in run_dates], "d string")
+        covered = merged.select(F.col("d").cast("date").alias("run_date"), F.lit(False).alias("reported"))
+        rows = pairs.select("run_date", *KEY, F.lit(True).alias("reported"))
         if run_dates:
-            filled = {iso(r.run_date) for r in pairs.select("run_date").distinct().collect()}  # one per date
-            for date in {iso(d) for d in run_dates} - filled:
-                leaf = f"{days}/run_date={date}"
-                if path_exists(self.spark, leaf):
-                    empty_leaf(self.spark, pairs.drop("run_date").schema, leaf, "parquet")
+            rows = rows.unionByName(covered, allowMissingColumns=True)
+        rows.write.parquet(f"{self.path}/{new_version(self.spark, self.path)}")
 
     def add_batch(self, pairs: DataFrame, batch_id: int) -> None:
         """Add what one batch of a stream brought; the same batch again replaces itself."""
-        pairs.write.mode("overwrite").partitionBy("run_date").parquet(f"{self.path}/batch={batch_id}")
+        if batch_id and batch_id % BATCHES_TOGETHER == 0:  # all earlier batches are complete and will not come again
+            together = self._batches(batch_id)
+            if together is not None:
+                together.distinct().write.mode("overwrite").parquet(f"{self.path}/batches_to={batch_id}")
+        pairs.select("run_date", *KEY).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def _numbered(self, kind: str) -> list[int]:
+        found = matching_paths(self.spark, f"{self.path}/{kind}=*/{SUCCESS_MARKER}")
+        return sorted(int(marker.rsplit("/", 2)[1].removeprefix(f"{kind}=")) for marker in found)
+
+    def _batches(self, before: int | None = None) -> DataFrame | None:
+        """The pairs of all stream batches, or of those with a smaller number than ``before``."""
+        together = [n for n in self._numbered("batches_to") if before is None or n < before][-1:]
+        single = [n for n in self._numbered("batch") if n >= (together or [0])[0] and (before is None or n < before)]
+        paths = [f"{self.path}/batches_to={n}" for n in together] + [f"{self.path}/batch={n}" for n in single]
+        return self.spark.read.schema(STORED_SCHEMA).parquet(*paths).drop("reported") if paths else None
+
+    def _days(self) -> DataFrame:
+        """The pairs of every run date in the newest version that covers it."""
+        paths = versions(self.spark, self.path)
+        if not paths:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        rows = self.spark.read.schema(f"{STORED_SCHEMA}, version string").option("basePath", self.path).parquet(*paths)
+        if len(paths) > 1:
+            newest = rows.groupBy("run_date").agg(F.max("version").alias("version"))
+            rows = rows.join(newest, ["run_date", "version"], "left_semi")
+        return rows.where("reported")
 
     def history(self) -> DataFrame:
-        if not list_children(self.spark, self.path):
-            return published(self.spark.createDataFrame([], STORED_SCHEMA))
-        return published(self.spark.read.schema(STORED_SCHEMA).parquet(self.path))
+        batches = self._batches()
+        return published(self._days() if batches is None else batches)

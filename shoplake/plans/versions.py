@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from shoplake.session import list_children
+from shoplake.session import matching_paths
 from shoplake.sources.files import SUCCESS_MARKER, iso
 
 OPEN, ENDED = "open", "ended"
@@ -38,9 +38,8 @@ class VersionStore:
 
     def snapshots(self) -> list[str]:
         """Dates of the snapshots merged completely, in order."""
-        names = [n for n in list_children(self.spark, self.path) if n.startswith("snapshot=")]
-        done = [n for n in names if SUCCESS_MARKER in list_children(self.spark, f"{self.path}/{n}")]
-        return sorted(n.removeprefix("snapshot=") for n in done)
+        done = matching_paths(self.spark, f"{self.path}/snapshot=*/{SUCCESS_MARKER}")
+        return sorted(marker.rsplit("/", 2)[1].removeprefix("snapshot=") for marker in done)
 
     def _read(self, dates: list[str]) -> DataFrame:
         stored = StructType([*self.schema, StructField("snapshot", DateType()), StructField("state", StringType())])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.catalog import WAREHOUSE_TABLES
 from shoplake.plans import daily, stages
 from shoplake.session import new_work_dir
-from shoplake.sources.files import SILVER, dated_path
+from shoplake.sources.files import SILVER, MissingInputError, read_dated, read_dates, write_dated, write_dates
 from shoplake.sources.jdbc import count_rows
 from shoplake.sources.snapshot import read_feed_replies, read_raw
 from tests.conftest import assert_same, duck_over
@@ -20,6 +20,9 @@ CASES = {
     "backfill_oos_days": daily.BACKFILL_OOS_DAYS_SQL,
     "audit_keys": daily.AUDIT_KEYS_SQL,
     "run_shop_day": daily.LOAD_WAREHOUSE_SQL,
+    "ingest_shop_snapshot": daily.INGEST_SHOP_SNAPSHOT_SQL,
+    "load_warehouse": daily.LOAD_WAREHOUSE_SQL,
+    "restart_daily_run": daily.LOAD_WAREHOUSE_SQL,
 }
 
 
@@ -34,10 +37,10 @@ def test_rerun_of_one_feed_date_leaves_others(spark, small):
     stages.land_feed(spark, replies, root)
     stages.clean_feed(spark, root)
     dates = sorted(r.run_date for r in replies.select("run_date").distinct().collect())
-    before = spark.read.parquet(dated_path(root, SILVER, "oos")).groupBy("run_date").count().collect()
+    before = read_dates(spark, root, SILVER, "oos").groupBy("run_date").count().collect()
     stages.land_feed(spark, replies, root, [dates[0]])
     stages.clean_feed(spark, root, [dates[0]])
-    after = spark.read.parquet(dated_path(root, SILVER, "oos")).groupBy("run_date").count().collect()
+    after = read_dates(spark, root, SILVER, "oos").groupBy("run_date").count().collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
 
 
@@ -53,8 +56,8 @@ def _replies(spark, *rows):
 
 
 def _rows_per_date(spark, root, layer, table, fmt="parquet"):
-    read = getattr(spark.read, fmt)
-    return {r.run_date: r["count"] for r in read(dated_path(root, layer, table)).groupBy("run_date").count().collect()}
+    rows = read_dates(spark, root, layer, table, fmt)
+    return {r.run_date: r["count"] for r in rows.groupBy("run_date").count().collect()}
 
 
 def test_a_date_rerun_without_records_keeps_none(spark):
@@ -70,7 +73,58 @@ def test_a_date_rerun_without_records_keeps_none(spark):
     assert _rows_per_date(spark, root, "bronze", "oos", "text") == {other: 2}
     assert _rows_per_date(spark, root, SILVER, "oos") == {other: 2}
     assert _rows_per_date(spark, root, "warehouse", "fct_oos") == {other: 2}
-    assert spark.read.text(dated_path(root, "quarantine", "oos", first)).count() == 0
+    assert read_dated(spark, root, "quarantine", "oos", first, "json").count() == 0
+
+
+def _failing(rows):
+    """``rows`` with a partition that fails while it is written, after others are done."""
+    broken = rows.limit(1).withColumn(rows.columns[0], F.raise_error(F.lit("made up for the test")).cast(rows.dtypes[0][1]))
+    return rows.unionByName(broken)
+
+
+def test_a_write_that_fails_halfway_leaves_the_earlier_copy(spark):
+    root, day = new_work_dir(spark, "failed-write-test"), "2026-04-01"
+    old, new = spark.range(5).toDF("id"), spark.range(9).toDF("id")
+    write_dated(old, root, SILVER, "made_up", day)
+    with pytest.raises(Exception, match="made up for the test"):
+        write_dated(_failing(new), root, SILVER, "made_up", day)
+    assert read_dated(spark, root, SILVER, "made_up", day).count() == 5
+    days = old.withColumn("run_date", F.lit(day).cast("date"))
+    write_dates(days, root, SILVER, "many_days", [day])
+    with pytest.raises(Exception, match="made up for the test"):
+        write_dates(_failing(days), root, SILVER, "many_days", [day])
+    assert read_dates(spark, root, SILVER, "many_days").count() == 5
+    write_dated(new, root, SILVER, "made_up", day)
+    assert read_dated(spark, root, SILVER, "made_up", day).count() == 9
+
+
+def test_records_that_differ_in_an_unlisted_key_both_stay(spark):
+    root, record = new_work_dir(spark, "extra-keys-test"), '{"product_id": 7, "date": "2026-04-01"%s}'
+    extras = ["", ', "shelf": 1', ', "shelf": 1', ', "shelf": "2", "Date": null', ', "note": "n"']
+    body = f"[{', '.join(record % extra for extra in extras)}]"
+    stages.land_feed(spark, _replies(spark, ("2026-04-01", 200, body)), root)
+    assert [tuple(r)[1:] for r in stages.clean_feed(spark, root).collect()] == [(5, 4)]
+    kept = read_dated(spark, root, SILVER, "oos", "2026-04-01").collect()
+    assert {(r.note, r.extra) for r in kept} == {
+        (None, None), (None, '{"shelf":1}'), (None, '{"Date":null,"shelf":"2"}'), ("n", None)
+    }
+
+
+def test_a_load_that_fails_at_one_table_leaves_the_whole_old_warehouse(spark):
+    warehouse = daily.warehouse_for(spark)
+    old = {name: spark.range(3).toDF("id") for name in WAREHOUSE_TABLES}
+    stages.publish(spark, old, warehouse)
+    new = {name: spark.range(i).selectExpr("id", "id AS other") for i, name in enumerate(WAREHOUSE_TABLES)}
+    fifth = list(WAREHOUSE_TABLES)[4]
+    with pytest.raises(Exception, match="made up for the test"):
+        stages.publish(spark, new | {fifth: _failing(new[fifth])}, warehouse)
+    tables = "(SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T') t"
+    count = lambda: {name: count_rows(spark, warehouse.url, name, warehouse.properties) for name in WAREHOUSE_TABLES}
+    assert set(count().values()) == {3}
+    stages.publish(spark, new, warehouse)
+    assert list(count().values()) == list(range(9))
+    assert spark.read.jdbc(warehouse.url, tables, properties=warehouse.properties).count() == 9
+    assert "password" not in str(stages.Warehouse("jdbc:made-up", {"password": "made up"}))
 
 
 @pytest.mark.parametrize("reply", [(200, "[]"), (500, None)])
@@ -79,7 +133,7 @@ def test_a_new_lake_without_records_completes(spark, reply):
     stages.land_feed(spark, _replies(spark, ("2026-04-01", *reply)), root, ["2026-04-01"])
     stages.clean_feed(spark, root, ["2026-04-01"])
     stages.type_feed_days(spark, root, ["2026-04-01"])
-    assert spark.read.parquet(dated_path(root, SILVER, "oos", "2026-04-01")).count() == 0
+    assert read_dated(spark, root, SILVER, "oos", "2026-04-01").count() == 0
 
 
 def test_a_day_stopped_after_every_stage_ends_like_a_whole_one(spark, odd):
@@ -93,7 +147,7 @@ def test_a_day_stopped_after_every_stage_ends_like_a_whole_one(spark, odd):
         assert run(stop_after=stage) is None
     assert_same(run(), duck_over(odd), daily.LOAD_WAREHOUSE_SQL)
     for name in WAREHOUSE_TABLES:
-        published = spark.read.parquet(dated_path(root, SILVER, WAREHOUSE_TABLES[name].source, run_date)).count()
+        published = read_dated(spark, root, SILVER, WAREHOUSE_TABLES[name].source, run_date).count()
         assert count_rows(spark, warehouse.url, name, warehouse.properties) == published
 
 
@@ -103,7 +157,7 @@ def test_order_lines_end_to_end_equal_the_fact(spark, odd):
 
 def test_cleaning_fails_without_landing(spark, small):
     root = new_work_dir(spark, "missing-test")
-    with pytest.raises(stages.MissingInputError):
+    with pytest.raises(MissingInputError):
         stages.clean_shop(spark, root, "2026-04-01")
 
 
@@ -118,5 +172,5 @@ def test_strict_audit_raises_on_dirty_keys(spark, small):
     stages.clean_feed(spark, root, [run_date])
     with pytest.raises(KeyViolationError):
         stages.audit_warehouse(spark, root, run_date, strict=True)
-    report = spark.read.parquet(dated_path(root, "audit", "keys", run_date))
+    report = read_dated(spark, root, "audit", "keys", run_date)
     assert report.where(~F.col("passed")).count() > 0
