@@ -25,14 +25,11 @@ from pyspark.sql import functions as F
 _EDGE_WHITESPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
 
 # A decimal number: optional sign, then digits with an optional fraction, or a bare fraction.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# It ends in \z, since $ also matches before a last line separator such as U+2028.
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # An integer as the export normally writes it.
-_PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-
-# A full date with an optional time or other suffix, or a year-month, or a year.
-_FULL_DATE = r"(?s)^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([ T].*)?$"
-_PARTIAL_DATE = r"^([0-9]{4}(-[0-9]{1,2})?)$"
+_PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

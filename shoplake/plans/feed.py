@@ -222,3 +222,42 @@ WITH a AS (
 SELECT run_date, count(*) AS n_attempts, count(*) FILTER (WHERE NOT usable) AS n_failed,
   min(number) FILTER (WHERE usable) AS attempts_needed, bool_or(usable) AS has_reply
 FROM a GROUP BY run_date"""
+
+
+def answer_times(log: DataFrame, replies: DataFrame) -> DataFrame:
+    """How long the API takes to answer, per hour of the day (UTC) in which it was asked.
+
+    Returns ``hour, n_requests, n_answered, median_seconds, p95_seconds,
+    max_seconds``.  The middle two are the least time that 50% and 95% of the
+    answered requests stay within.  Requests logged twice count once; a request
+    is answered if its reply has landed.
+    """
+    fetched = distinct_replies(replies).select("reply_id", "fetched_at")
+    micros = F.unix_micros("fetched_at") - F.unix_micros("requested_at")
+    timed = log.dropDuplicates(["request_id"]).join(fetched, "reply_id", "left").select(
+        F.pmod(F.floor(F.unix_micros("requested_at") / F.lit(3_600_000_000)), F.lit(24)).cast("int").alias("hour"),
+        micros.alias("micros"),
+    )
+    within = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY micros)") / 1e6
+    return timed.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count("micros").alias("n_answered"),
+        within(0.5).alias("median_seconds"),
+        within(0.95).alias("p95_seconds"),
+        (F.max("micros") / 1e6).alias("max_seconds"),
+    )
+
+
+def feed_latency_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """When the API answers fastest, and how long to wait for it."""
+    return answer_times(read_fetch_log(spark, folder), read_feed_replies(spark, folder))
+
+
+FEED_LATENCY_BY_HOUR_SQL = """
+WITH timed AS (
+  SELECT CAST(hour(timezone('UTC', requested_at)) AS INT) AS hour, epoch_us(fetched_at) - epoch_us(requested_at) AS micros
+  FROM (SELECT DISTINCT * FROM oos_fetch_log) LEFT JOIN (SELECT DISTINCT reply_id, fetched_at FROM oos_replies) USING (reply_id))
+SELECT hour, count(*) AS n_requests, count(micros) AS n_answered,
+  quantile_disc(micros, 0.5) / 1e6 AS median_seconds, quantile_disc(micros, 0.95) / 1e6 AS p95_seconds,
+  max(micros) / 1e6 AS max_seconds
+FROM timed GROUP BY hour"""

@@ -16,6 +16,7 @@ CASES = {
     "oos_reply_records": feed.OOS_REPLY_RECORDS_SQL,
     "late_feed_records": feed.LATE_FEED_RECORDS_SQL,
     "feed_fetch_retries": feed.FEED_FETCH_RETRIES_SQL,
+    "feed_latency_by_hour": feed.FEED_LATENCY_BY_HOUR_SQL,
     "fct_oos_history": OOS_HISTORY_SQL,
 }
 
@@ -75,3 +76,13 @@ def test_text_after_the_json_is_unparsable(spark, tail):
     checked = replies.withColumn("run_date", F.lit(None).cast("date"))
     reasons = {r.reply_id: r.reason for r in feed.validate_replies(checked).collect()}
     assert reasons == {1: "ok", 2: "unparsable"}
+
+
+def test_stream_batches_are_put_together(spark, monkeypatch):
+    monkeypatch.setattr(H, "BATCHES_TOGETHER", 3)
+    store, day = H.HistoryStore(spark, new_work_dir(spark, "batches-test")), dt.date(2026, 4, 1)
+    pairs = lambda n: spark.createDataFrame([(day, n, day), (day, None, None)], "run_date date, product_id int, date date")
+    for n in [0, 1, 2, 3, 3, 4, 5, 6, 6, 7]:  # a batch may come again after a restart
+        store.add_batch(pairs(n), n)
+    assert rows_of(store.history()) == {(n, day, day, day, 1): 1 for n in range(8)} | {(None, None, day, day, 1): 1}
+    assert store._numbered("batches_to") == [3, 6]

@@ -14,6 +14,7 @@ INT_CASES = {
     "7": 7, " 7 ": 7, "+7": 7, "007": 7, "7.": 7, "7.9": 7, "-7.9": -7, ".5": 0, "-.5": 0,
     "12.0": 12, "12.7": 12, "0012": 12, "\t12\n": 12, "-2147483648": -2147483648,
     "2147483647": 2147483647, "2147483648": None, "abc": None, "": None, "n/a": None,
+    "12\u2028": None, "\u202812": None, "12\x85": None, "12.5\u2029": None, "12 \u2028": None,
     "\x0112": None, "12\x02": None, "1e2": None, "0x10": None, "1_000": None, ".": None, "+": None, "+-1": None, "1 2": None,
     " 12": None,
 }

@@ -2,6 +2,8 @@
 
 import pytest
 
+from shoplake.catalog import FOREIGN_KEYS, PRIMARY_KEYS
+from shoplake.operators.integrity import audit_keys
 from shoplake.plans import quality as Q
 from shoplake.plans import daily
 from shoplake.plans.reference_sql import typed_sql
@@ -98,3 +100,13 @@ def test_removed_rows_carry_their_table_and_reason(spark, small, monkeypatch):
     path = dated_path(root, "quarantine", "cleaning_aisles", daily.newest_run_date(spark, small))
     written = spark.read.parquet(path).groupBy("table_name", "reason").count().collect()
     assert {(r.table_name, r.reason): r["count"] for r in written} == {k: n for k, n in report.items() if k[0] == "aisles"}
+
+
+def test_the_key_audit_reads_every_table_once(spark, small):
+    tables = {name: spark.read.parquet(f"{small}/{name}.parquet") for name in ("products", "aisles", "departments")}
+    named = {"dim_products": tables["products"], "dim_aisles": tables["aisles"], "dim_departments": tables["departments"]}
+    within = lambda keys: tuple(k for k in keys if k.table in named)
+    report = audit_keys(named, within(PRIMARY_KEYS), within(FOREIGN_KEYS))
+    assert report.count() == 5
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3
