@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from shoplake.session import new_work_dir
 
-_ROW = "_row_number"
-
 #: From rows and the name of their id column to a table with that column.
 Operator = Callable[[DataFrame, str], DataFrame]
 
 
+def new_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``rows`` has it in any case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def own_ids(rows: DataFrame, id_column: str) -> tuple[DataFrame, str]:
     """``rows`` and the name of a column in which every row has an id of its own.
 
@@ -25,11 +31,11 @@ def own_ids(rows: DataFrame, id_column: str) -> tuple[DataFrame, str]:
     uses = rows.select(F.col(id_column).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("uses"))
     if not uses.where("id IS NULL OR uses > 1").limit(1).count():
         return rows, id_column
-    path = new_work_dir(rows.sparkSession, "numbered-rows")
+    path, row = new_work_dir(rows.sparkSession, "numbered-rows"), new_name(rows, "_row_number")
     # The first number keeps rows of one id from having to be sorted in one task.
-    numbered = rows.withColumn(_ROW, F.monotonically_increasing_id()).orderBy(F.asc_nulls_first(id_column), _ROW)
-    numbered.withColumn(_ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return rows.sparkSession.read.parquet(path), _ROW
+    numbered = rows.withColumn(row, F.monotonically_increasing_id()).orderBy(F.asc_nulls_first(id_column), row)
+    numbered.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    return rows.sparkSession.read.parquet(path), row
 
 
 def per_row(rows: DataFrame, id_column: str, operator: Operator, id_results: Iterable[str] = ()) -> DataFrame:
@@ -52,5 +58,6 @@ def per_row(rows: DataFrame, id_column: str, operator: Operator, id_results: Ite
 def kept_rows(rows: DataFrame, id_column: str, operator: Operator) -> DataFrame:
     """The rows for which the operator's column ``kept`` holds; columns stay as they are."""
     numbered, key = own_ids(rows, id_column)
-    kept = operator(numbered, key).where("kept").select(F.col(key).alias("_kept_id"))
-    return numbered.join(kept, F.col(key) == F.col("_kept_id"), "left_semi").select(rows.columns)
+    name = new_name(numbered, "_kept_id")
+    kept = operator(numbered, key).where("kept").select(F.col(key).alias(name))
+    return numbered.join(kept, F.col(key) == F.col(name), "left_semi").select(rows.columns)

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.identity import own_ids, per_row
+from shoplake.llm.identity import new_name, own_ids, per_row
 from shoplake.session import new_work_dir
 from shoplake.sources.snapshot import read_raw
 
@@ -25,8 +25,10 @@ LABELLED_ROWS = 20_000
 FEATURES = 3_000
 STEM_LETTERS = 4
 STYLED_WORDS = 20
-#: Begins the feature for a text's style; word beginnings hold no space.
-STYLE = "style"
+#: Begin the features for a text's style and for what it repeats often; word beginnings hold no space.
+STYLE, MANY = "style", "many"
+#: A text repeats a word beginning often if more than one in so many words has it, and at least two.
+OFTEN = 100
 #: What is neither a capital nor a symbol.
 ORDINARY = r"[\p{Ll}\p{Lm}\p{Lo}\p{M}\p{N}\s\p{Z}.,;:'\"()-]+"
 NO_WORD = r"[^\p{L}\p{M}\p{N}]+"
@@ -48,7 +50,10 @@ def _share_level(part: Column, whole: Column) -> Column:
 def _with_features(docs: DataFrame) -> DataFrame:
     """``docs`` with ``features`` in place of ``text``: word beginnings, the style of writing, and an empty string.
 
-    Beginnings of four letters stand for all inflected forms of a word.  The
+    Beginnings of four letters stand for all inflected forms of a word.  One
+    that a text repeats often is a further feature, since words that many texts
+    use now and then can fill texts of one domain.  To find them, the beginnings
+    are sorted and each is compared with the one so many places later.  The
     style joins three levels: the shares of capitals and of symbols among the
     characters, and the share of distinct beginnings among the words.  It is
     one feature because poor text mostly stands out in only one of them.  Texts
@@ -65,23 +70,27 @@ def _with_features(docs: DataFrame) -> DataFrame:
         F.length(text).alias("n_chars"),
         F.regexp_replace(text, ORDINARY, "").alias("unusual"),
     )
-    stems = F.array_distinct(F.transform("words", lambda word: F.substring(word, 1, STEM_LETTERS)))
+    stems = F.array_sort(F.transform("words", lambda word: F.substring(word, 1, STEM_LETTERS)))
     symbols = F.length(F.regexp_replace("unusual", r"\p{Lu}+", ""))
     stemmed = words.select(
         *others,
         "n_chars",
         F.size("words").alias("n_words"),
-        stems.alias("stems"),
+        stems.alias("sorted"),
         F.length("unusual").alias("n_unusual"),
         symbols.alias("n_symbols"),
     )
+    later = F.greatest(F.lit(1), F.floor(F.col("n_words") / OFTEN)).cast("int")
+    often = F.array_distinct(F.filter("sorted", lambda stem, i: stem == F.get("sorted", i + later)))
+    stemmed = stemmed.select("*", F.array_distinct("sorted").alias("stems"), often.alias("often"))
     levels = [
         _share_level(F.col("n_unusual") - F.col("n_symbols"), F.col("n_chars")),
         _share_level(F.col("n_symbols"), F.col("n_chars")),
         F.round(4 * F.size("stems") / F.col("n_words")).cast("int"),
     ]
     style = F.when(F.col("n_words") >= STYLED_WORDS, F.concat_ws(" ", F.lit(STYLE), *levels)).otherwise(f"{STYLE} short")
-    return stemmed.select(*others, F.concat(F.array(F.lit(""), style), F.array_remove("stems", "")).alias("features"))
+    many = F.transform(F.array_remove("often", ""), lambda stem: F.concat(F.lit(f"{MANY} "), stem))
+    return stemmed.select(*others, F.concat(F.array(F.lit(""), style), many, F.array_remove("stems", "")).alias("features"))
 
 
 def _weights(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], labelled_rows: int, n_features: int) -> DataFrame:
@@ -235,9 +244,9 @@ def mixed_rows(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     """``docs`` with every row as often as the mix asks for; columns stay as they are."""
     rows, key = own_ids(docs, id_column)
     mix = _mix_unique(rows, key, labelled, targets, id_column, "text", 1.0).where("copies > 0")
-    times = mix.select(F.col(key).alias("_mixed_id"), F.col("copies").alias("_copies"))
-    repeated = rows.join(times, F.col(key) == F.col("_mixed_id"))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    mixed_id, copies = new_name(rows, "_mixed_id"), new_name(rows, "_copies")
+    repeated = rows.join(mix.select(F.col(key).alias(mixed_id), F.col("copies").alias(copies)), F.col(key) == F.col(mixed_id))
+    return repeated.select(*docs.columns, F.explode(F.sequence(F.lit(1), copies))).select(docs.columns)
 
 
 def label_domains(labels: DataFrame) -> DataFrame:

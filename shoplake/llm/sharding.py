@@ -17,7 +17,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.identity import own_ids, per_row
+from shoplake.llm.identity import new_name, own_ids, per_row
 from shoplake.session import new_work_dir
 from shoplake.sources.snapshot import read_raw
 
@@ -170,8 +170,9 @@ def _shard_unique(
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, id_column: str = "doc_id") -> None:
     """Write ``docs`` as Parquet with a folder ``shard=N`` per shard; a column of that name is replaced."""
     rows, key = own_ids(docs, id_column)
-    placed = shard_by_size(rows, shards, key).select(F.col(key).alias("_placed_id"), "shard")
-    joined = rows.drop("shard").join(placed, F.col(key) == F.col("_placed_id"))
+    name = new_name(rows, "_placed_id")
+    placed = shard_by_size(rows, shards, key).select(F.col(key).alias(name), "shard")
+    joined = rows.drop("shard").join(placed, F.col(key) == F.col(name))
     columns = [c for c in docs.columns if c != "shard"]
     joined.select(*columns, "shard").write.partitionBy("shard").parquet(path)
 

@@ -83,6 +83,14 @@ def test_every_row_has_a_result_whatever_its_id(loose, operator):
     assert Counter(r.doc_id for r in operator(loose).collect()) == Counter(i for i, _ in LOOSE)
 
 
+def test_columns_with_the_operators_own_names_survive(loose):
+    clashing = loose.withColumns({n: F.lit(9) for n in ("_row_number", "_copies", "_Copy", "_mixed_id", "_kept_id")})
+    labels = clashing.select("doc_id", F.lit("good").alias("domain"))
+    for kept in (exact_dedup.drop_exact_copies(clashing), mixing.mixed_rows(clashing, labels, mixing.TARGETS)):
+        assert kept.columns == clashing.columns
+        assert {tuple(r)[-5:] for r in kept.collect()} == {(9,) * 5}
+
+
 def test_one_row_stays_of_copies_that_share_an_id(loose):
     exact = exact_dedup.drop_exact_copies(loose)
     assert exact.columns == loose.columns
@@ -270,11 +278,12 @@ def test_the_mix_meets_its_targets(spark, sf001):
     assert sums[3] >= 0 and sums[4] <= 1
 
 
-def test_poor_text_has_its_target_share_by_held_out_labels(spark):
+def test_all_domains_have_their_target_shares_by_held_out_labels(spark):
     folder = data_dir("sf0.1")
     labels = mixing.label_domains(spark.read.parquet(f"{folder}/labels.parquet")).where("domain IS NOT NULL").distinct()
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     mix = mixing.mix_to_targets(spark.read.parquet(f"{folder}/documents.parquet"), labels.where(~held_out), mixing.TARGETS)
     tokens = mix.join(labels.where(held_out), "doc_id").groupBy("domain").agg(F.sum(F.col("rate") * F.col("n_tokens")))
     shares = dict(tokens.collect())
-    assert shares["poor"] / sum(shares.values()) == pytest.approx(mixing.TARGETS["poor"], abs=0.02)
+    for domain, target in mixing.TARGETS.items():
+        assert shares[domain] / sum(shares.values()) == pytest.approx(target, abs=0.02)
