@@ -63,14 +63,13 @@ def _with_features(docs: DataFrame) -> DataFrame:
     """
     others = [c for c in docs.columns if c != "text"]
     text = F.coalesce("text", F.lit(""))
-    plain = F.regexp_replace(F.lower(text), NO_WORD, " ")
     words = docs.select(
         *others,
-        F.split(plain, " ").alias("words"),
+        F.split(F.lower(text), NO_WORD).alias("words"),
         F.length(text).alias("n_chars"),
         F.regexp_replace(text, ORDINARY, "").alias("unusual"),
     )
-    stems = F.array_sort(F.transform("words", lambda word: F.substring(word, 1, STEM_LETTERS)))
+    stems = F.sort_array(F.transform("words", lambda word: F.substring(word, 1, STEM_LETTERS)))
     symbols = F.length(F.regexp_replace("unusual", r"\p{Lu}+", ""))
     stemmed = words.select(
         *others,
