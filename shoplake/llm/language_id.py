@@ -10,6 +10,7 @@ maximisation on documents whose language is known.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,8 @@ from shoplake.llm.token_counts import vocabulary
 from shoplake.sources.snapshot import read_raw
 
 UNDETERMINED = "und"
-LETTERS_AT_ONCE = 24
+#: Words of up to so many letters are scored many at once, longer ones one by one.
+SHORT_LETTERS, WORDS_AT_ONCE = 24, 4_000
 TABLE_WORDS = 200_000
 DOCUMENTS_PER_LANGUAGE = 2_000
 ROUNDS = 2
@@ -33,12 +35,20 @@ FAR_BELOW = 1.0
 #: Log-likelihood that any text may lose to a name or a rare word without a worse fit.
 ODD_WORD = 10.0
 
-_WORD = re.compile(rf"[^\W\d_]{{1,{LETTERS_AT_ONCE}}}")
+_WORD = re.compile(r"[^\W\d_]+")
 _UNKNOWN = 1e-7
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PREDICTED = "doc_id long, lang_pred string, score double"
 
 
+def words_of(text: str | None) -> list[str]:
+    """Runs of letters in lower case; signs such as fractions and raised digits are no letters."""
+    words = _WORD.findall((text or "").lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
+
 class PieceLattice:
     """All pieces of a vocabulary that can begin at each letter of many words at once."""
 
@@ -46,6 +56,7 @@ class PieceLattice:
         self.pieces = sorted({p for p in pieces if p.strip(MARKER).isalpha() and p == p.lower()})
         self.longest = max(map(len, self.pieces), default=1)
         keys = np.array([self._key(p) for p in self.pieces], dtype=np.uint64)
+        self.index = {piece: i for i, piece in enumerate(self.pieces)}
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
 
@@ -96,6 +107,58 @@ class PieceLattice:
             np.add.at(used, piece, share * ways[at, inside])
         return used
 
+    def follow(self, word: str, odds: np.ndarray, expect: np.ndarray | None = None) -> np.ndarray:
+        """The logarithm of :meth:`forward` for one word of any length, or its expected uses.
+
+        ``growth[i]`` is how the likelihood of the first i letters compares with
+        that of one letter less, so numbers never become too small.
+        """
+        marked = MARKER + word
+        n = len(marked)
+        growth = np.ones((n + 1, odds.shape[1]))
+        ahead = np.zeros((self.longest + 1, odds.shape[1]))  # of the next letters, relative to where we are
+        ahead[0] = 1.0
+        starts = []
+        for at in range(n):
+            found = [(k, self.index.get(marked[at : at + k], -1)) for k in range(1, min(self.longest, n - at) + 1)]
+            starts.append([(k, piece) for k, piece in found if piece >= 0 or k == 1])
+            for k, piece in starts[-1]:
+                ahead[k] += odds[piece]
+            growth[at + 1] = ahead[1]
+            ahead[:-1] = ahead[1:] / growth[at + 1]
+            ahead[-1] = 0.0
+        if expect is None:
+            return np.log(growth).sum(axis=0)
+        used, cut = np.zeros_like(odds), np.zeros_like(growth)  # cut[i]: expected cuts after i letters
+        cut[n] = expect
+        for at in range(n - 1, -1, -1):
+            for k, piece in starts[at]:
+                uses = odds[piece] * cut[at + k] / growth[at + 1 : at + k + 1].prod(axis=0)
+                used[piece] += uses
+                cut[at] += uses
+        return used
+
+    def _parts(self, words: list[str]) -> tuple[list[slice], int]:
+        """Slices of the short ones among words sorted by length, and how many these are."""
+        n = bisect_right(words, SHORT_LETTERS, key=len)
+        return [slice(i, min(i + WORDS_AT_ONCE, n)) for i in range(0, n, WORDS_AT_ONCE)], n
+
+    def log_likelihoods(self, words: list[str], odds: np.ndarray) -> np.ndarray:
+        """Of words sorted by length (rows), in every language (columns)."""
+        parts, n = self._parts(words)
+        short = [np.log(self.forward(words[part], odds)) for part in parts]
+        return np.concatenate([np.zeros((0, odds.shape[1])), *short, *[self.follow(w, odds)[None] for w in words[n:]]])
+
+    def expected_uses(self, words: list[str], odds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """How often every piece is expected in words sorted by length, each with a weight per language."""
+        parts, n = self._parts(words)
+        used = np.zeros_like(odds)
+        for part in parts:
+            used += self.forward(words[part], odds, weights[part])
+        for word, weight in zip(words[n:], weights[n:], strict=True):
+            used += self.follow(word, odds, weight)
+        return used
+
 
 @dataclass
 class LanguageModel:
@@ -115,14 +178,13 @@ def _expected(lattice: PieceLattice, model: LanguageModel):
             for at in range(0, whole.num_rows, 500):
                 counts: dict[str, np.ndarray] = {}
                 for language, text in zip(*(c.to_pylist() for c in whole.slice(at, 500).columns), strict=True):
-                    for word in _WORD.findall(text.lower()):
+                    for word in words_of(text):
                         if word not in counts:
                             counts[word] = np.zeros(len(names))
                         counts[word][names[language]] += 1
-                words = sorted(counts, key=len)
-                for i in range(0, len(words), 4000):
-                    some = words[i : i + 4000]
-                    used += lattice.forward(some, model.odds, np.array([counts[w] for w in some]))
+                if counts:
+                    words = sorted(counts, key=len)
+                    used += lattice.expected_uses(words, model.odds, np.array([counts[w] for w in words]))
         piece, language = np.nonzero(used)
         yield pa.RecordBatch.from_arrays(
             [pa.array(piece), pa.array(language), pa.array(used[piece, language])], names=["piece", "language", "uses"]
@@ -186,12 +248,11 @@ class LanguageIdentifier:
         """
         if len(self.table) > TABLE_WORDS:
             self.table, self.scores = {}, self.scores[:0]
-        found = [_WORD.findall((t or "").lower()) for t in texts]
+        found = [words_of(t) for t in texts]
         table, model = self.table, self.model
         new = sorted(set().union(*found) - table.keys(), key=len)
         table.update(zip(new, range(len(table), len(table) + len(new)), strict=True))
-        parts = [np.log(self.lattice.forward(new[i : i + 4000], model.odds)) for i in range(0, len(new), 4000)]
-        self.scores = np.concatenate([self.scores, *parts])
+        self.scores = np.concatenate([self.scores, self.lattice.log_likelihoods(new, model.odds)])
         languages, odds, fits = [], [], []
         for words in found:
             if not words or not model.languages:
@@ -253,7 +314,7 @@ def _recognised(lattice: PieceLattice, model: LanguageModel, least_score: float,
                 found = zip(*identifier.identify(texts), strict=True)
                 keep = [x != UNDETERMINED and p >= least_score and fit >= least_fit.get(x, -np.inf) for x, p, fit in found]
             else:
-                keep = [_WORD.search(t or "") is not None for t in texts]
+                keep = [bool(words_of(t)) for t in texts]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
     return run
@@ -264,8 +325,7 @@ def identify_languages(docs: DataFrame, lattice: PieceLattice, model: LanguageMo
 
     Null texts and texts without a letter are ``und`` with a score of 0; so is
     everything if the model knows no language.  Letters are compared in lower
-    case; words of over 24 letters are scored in parts of that size.  Ties go
-    to the language that is first in alphabetical order.
+    case.  Ties go to the language that is first in alphabetical order.
     """
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(_predict(lattice, model)), _PREDICTED)
 

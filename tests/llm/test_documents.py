@@ -232,6 +232,38 @@ def test_likelihoods_sum_all_segmentations_also_with_long_pieces():
     assert lattice.forward(["function"], table)[0, 0] == pytest.approx(ways)
 
 
+def test_long_words_are_summed_over_all_segmentations():
+    odds = {"ab": 0.02, "aba": 0.05, "▁a": 0.3, "bab": 0.01, "b": 0.04}
+    lattice = language_id.PieceLattice(odds)
+    table = np.array([[odds[p], 0.5 * odds[p]] for p in lattice.pieces] + [[0.1, 0.001]])
+
+    def ways(text):
+        """Likelihood of every beginning of a text, from its cuts one after the other."""
+        found = [1.0]
+        for end in range(1, len(text) + 1):
+            last = [text[i:end] for i in range(end)]
+            found.append(sum(found[i] * odds.get(p, 0.1 if len(p) == 1 else 0.0) for i, p in enumerate(last)))
+        return found[-1]
+
+    for word in ("ab" * 20, "abbabaab" * 5 + "a", "x" * 40):
+        assert np.exp(lattice.log_likelihoods([word], table)[0, 0]) == pytest.approx(ways("▁" + word))
+    assert np.isfinite(lattice.log_likelihoods(["a", "ba" * 30_000], table)).all()
+    short, weights = ["ab", "xba", "ababab"], np.array([[1.0, 2.0], [0.5, 0.0], [3.0, 1.0]])
+    one_by_one = sum(lattice.follow(w, table, e) for w, e in zip(short, weights, strict=True))
+    assert np.allclose(lattice.expected_uses(short, table, weights), one_by_one)
+
+
+def test_texts_without_a_letter_are_undetermined(spark):
+    texts = ["½", "10² + 4³ = Ⅷ", "", None, "_1٣", "the", "x²y"]  # made up
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    lattice = language_id.PieceLattice(["▁the", "x"])
+    model = language_id.LanguageModel(["en"], np.zeros(1), np.full((3, 1), 0.1))
+    found = {r.doc_id: (r.lang_pred, r.score) for r in language_id.identify_languages(docs, lattice, model).collect()}
+    assert found == dict.fromkeys(range(5), ("und", 0.0)) | {5: ("en", 1.0), 6: ("en", 1.0)}
+    assert language_id.words_of("X²y Ⅷ½é") == ["x", "y", "é"]
+    assert language_id.identify_languages(docs.where("false"), lattice, model).count() == 0
+
+
 def test_held_out_languages(spark, sf001):
     known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = language_id.document_languages(spark, sf001).join(known, "doc_id").where("held_out")
