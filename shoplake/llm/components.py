@@ -6,48 +6,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Keys with a larger share of all rows than this are joined by broadcast.
+HOT_SHARE = 0.001
+
+
+def join_to_one(many: DataFrame, one: DataFrame, key: str, total: int) -> DataFrame:
+    """Join the rows of ``many`` to the only row that ``one`` has for their key.
+
+    ``one`` has a column ``n`` with the key's rows in ``many``, ``total`` in
+    all.  Rows of a hot key stay where they are and get its row by broadcast,
+    which is at most 1 / ``HOT_SHARE`` rows; the others meet theirs in a shuffle.
+    """
+    is_hot = F.col("n") > HOT_SHARE * total
+    hot, rest = F.broadcast(one.where(is_hot)), one.where(~is_hot)
+    return many.join(hot, key).unionByName(many.join(hot.select(key), key, "left_anti").join(rest, key))
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """The smallest id reachable from every id that has a link: (``node``, ``root``).
 
     Large-star and small-star steps (union-find by shuffles) hang every node
     below the smallest neighbour it knows until all trees have depth one.  The
-    smallest neighbour is a partial aggregate and is joined back, so a node
-    with very many links never meets in one task.  Each round is cut off with
-    ``checkpoint()``; nothing but two sums per round reaches the driver.
+    smallest neighbour is a partial aggregate and is joined back by
+    :func:`join_to_one`, so a node with very many links never meets in one
+    task.  Each step is cut off with ``checkpoint()``; nothing but a few sums
+    per round reaches the driver.
     Links with a null end or with equal ends are ignored; no links give no rows.
     """
     edges = (
         links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
         .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("node") != F.col("root")))
         .distinct()
+        .checkpoint()
     )
-    seen = None
-    while True:
-        edges = _small_star(_large_star(edges)).checkpoint()
-        now = edges.agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))
-        ).first()
-        if tuple(now) == seen:
-            break
-        seen = tuple(now)
+    seen, now = None, (edges.count(), None)
+    while now != seen:
+        seen = now
+        both = _large_star(edges, 2 * now[0]).checkpoint()
+        edges = _small_star(both, both.count()).checkpoint()
+        now = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
     roots = edges.select(F.col("root").alias("node"), F.col("root")).distinct()
     return edges.unionByName(roots)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     """Hang every larger neighbour of a node below the node's smallest neighbour."""
     both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-    least = both.groupBy("node").agg(F.min("root").alias("least"))
+    least = both.groupBy("node").agg(F.min("root").alias("least"), F.count(F.lit(1)).alias("n"))
     larger = both.where(F.col("root") > F.col("node"))
-    return larger.join(least, "node").select(
+    return join_to_one(larger, least, "node", total).select(
         F.col("root").alias("node"), F.least("node", "least").alias("root")
     ).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
     """Hang a node and its smaller neighbours below the smallest of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    moved = edges.join(least, "node").where(F.col("root") != F.col("least"))
+    least = edges.groupBy("node").agg(F.min("root").alias("least"), F.count(F.lit(1)).alias("n"))
+    moved = join_to_one(edges, least, "node", total).where(F.col("root") != F.col("least"))
     return least.select("node", F.col("least").alias("root")).unionByName(
         moved.select(F.col("root").alias("node"), F.col("least").alias("root"))
     ).distinct()

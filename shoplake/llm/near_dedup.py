@@ -5,12 +5,13 @@
    a growing rank, so that slots are filled evenly and most documents are done
    after a few draws.
 2. Documents with equal sets are one class from here on.  Classes that share
-   the signature values of a whole band become candidates, each linked to the
-   smallest member of its band only; their components are the clusters in
-   which links can exist.
-3. The full shingle sets of a cluster meet in one task, which finds the links
-   that hold the cluster together.  Clusters too large for a task are dealt
-   out as pairs of blocks, so that every two members still meet.
+   the signature values of a whole band are candidates for each other.  Bands
+   with the same members count once.
+3. The full shingle sets of a band's members meet in one task, which finds the
+   links that hold them together.  First every class meets its largest band
+   only, which connects nearly all groups of copies; then only bands whose
+   members are not connected yet are compared in full.  Bands too large for a
+   task are dealt out as pairs of blocks, so that every two members still meet.
 4. Components of the verified links are the groups of near-duplicates.
 """
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.batches import hash_words, mix, releasing, runs
-from shoplake.llm.components import connected_components
+from shoplake.llm.components import connected_components, join_to_one
 from shoplake.llm.identity import kept_rows, per_row
 from shoplake.session import new_work_dir
 from shoplake.sources.snapshot import read_raw
@@ -148,9 +149,11 @@ def _features(words: int, bands: int, rows: int):
     return run
 
 
-def linked(sets: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def linked(sets: np.ndarray, bounds: np.ndarray, percent: int, group: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect whatever similarity of at least ``percent`` connects, as pairs of positions.
 
+    Sets of one ``group`` are connected already.
+
     Two sets this similar share one of the rarest shingles of either, so only
     sets that do are compared.  The set with the most widely shared shingles
     comes first, since it tends to link the others; once all are connected,
@@ -169,9 +172,9 @@ def linked(sets: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int
     holders = prefix_owner[by_id]
     first = np.searchsorted(prefix_ids[by_id], np.arange(len(values) + 1))
 
-    group = np.arange(n)
+    group = np.arange(n) if group is None else group.copy()
     links: list[tuple[int, int]] = []
-    groups = n
+    groups = len(np.unique(group))
     mark = np.zeros(len(values), dtype=bool)
     centre = np.add.reduceat(spread[ids].astype(np.float64), bounds[:-1]) / counts
     for p in np.argsort(-centre, kind="stable"):
@@ -207,12 +210,34 @@ def _verify(words: int, percent: int):
         for table in runs(batches, "unit"):
             ids = table["doc_id"].to_numpy()
             sets, bounds = shingle_sets(table["text"].combine_chunks(), words)
-            found = np.array(linked(sets, bounds, percent), dtype=np.int64).reshape(-1, 2)
+            found = np.array(linked(sets, bounds, percent, table["root"].to_numpy()), dtype=np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], names=["a", "b"])
 
     return run
 
 
+def _links(texts: DataFrame, members: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
+    """Verified links (``a``, ``b``) within the bands of (``doc_id``, ``n_shingles``, ``band``, ``root``)."""
+    # One unit per pair of blocks; a band of at most two blocks is a single unit.
+    blocks = F.ceil(2 * F.sum("n_shingles") / F.lit(block_shingles)).cast("long").alias("blocks")
+    large = members.groupBy("band").agg(blocks).where("blocks > 2")
+    units = (
+        members.join(large, "band", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select(
+            F.col("doc_id"), "root", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("unit")
+        )
+    )
+    return (
+        texts.join(units, "doc_id")
+        .repartition("unit")
+        .sortWithinPartitions("unit")
+        .mapInArrow(releasing(_verify(words, percent)), "a long, b long")
+    )
+
+
 def near_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -246,37 +271,34 @@ def _unique_groups(
     spark = docs.sparkSession
     path = new_work_dir(spark, "near-dedup")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    texts.mapInArrow(releasing(_features(words, BANDS, ROWS)), _FEATURES).write.parquet(path)
-    features = spark.read.schema(_FEATURES).parquet(path)
+    texts.mapInArrow(releasing(_features(words, BANDS, ROWS)), _FEATURES).write.parquet(f"{path}/features")
+    features = spark.read.schema(_FEATURES).parquet(f"{path}/features")
 
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = features.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
     firsts = features.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    banded = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    clusters = connected_components(banded.join(shared, "band"), "doc_id", "head")
-
-    sized = clusters.join(features.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    blocks = sized.groupBy("root").agg(F.ceil(2 * F.sum("n_shingles") / F.lit(block_shingles)).alias("blocks"))
-    # One unit per pair of blocks; a cluster of at most two blocks is a single unit.
-    blocks = blocks.withColumn("blocks", F.when(F.col("blocks") > 2, F.col("blocks")).otherwise(1))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    units = (
-        clusters.join(blocks, "root")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)))
-        .select(
-            F.col("node").alias("doc_id"),
-            F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
-        )
+    banded = firsts.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    print_of = lambda salt: F.bit_xor(F.xxhash64("doc_id", F.lit(salt)))
+    sizes = banded.groupBy("band").agg(F.count("*").alias("n"), print_of(1).alias("x"), print_of(2).alias("y"))
+    shared = sizes.where("n > 1").groupBy("n", "x", "y").agg(F.min("band").alias("band")).select("band", "n")
+    join_to_one(banded, shared, "band", BANDS * features.count()).write.parquet(f"{path}/shared")
+    candidates = spark.read.parquet(f"{path}/shared")
+    total = candidates.count()
+
+    def verified(members: DataFrame, name: str) -> DataFrame:
+        _links(texts, members, words, percent, block_shingles).write.parquet(f"{path}/{name}")
+        return spark.read.schema("a long, b long").parquet(f"{path}/{name}")
+
+    largest = candidates.groupBy("doc_id", "n_shingles").agg(F.max(F.struct("n", "band")).alias("top"))
+    groups = connected_components(
+        verified(largest.select("doc_id", "n_shingles", "top.band", F.col("doc_id").alias("root")), "first-links")
     )
-    links = (
-        texts.join(units, "doc_id")
-        .repartition("unit")
-        .sortWithinPartitions("unit")
-        .mapInArrow(releasing(_verify(words, percent)), "a long, b long")
+    rooted = candidates.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "n_shingles", "band", F.coalesce("root", "doc_id").alias("root")
     )
-    groups = connected_components(links)
+    apart = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    more = verified(join_to_one(rooted.drop("n"), apart.where("low < high"), "band", total), "more-links")
+    groups = connected_components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     members = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         *same_set, F.coalesce("root", "first_id").alias("component_id")
