@@ -216,14 +216,13 @@ def _verify(words: int, percent: int):
     return run
 
 
-def _links(texts: DataFrame, members: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
-    """Verified links (``a``, ``b``) within the bands of (``doc_id``, ``n_shingles``, ``band``, ``root``)."""
+def _links(texts: DataFrame, members: DataFrame, total: int, words: int, percent: int, block_shingles: int) -> DataFrame:
+    """Verified links (``a``, ``b``) within the bands of up to ``total`` rows (``doc_id``, ``n_shingles``, ``band``, ``root``)."""
     # One unit per pair of blocks; a band of at most two blocks is a single unit.
-    blocks = F.ceil(2 * F.sum("n_shingles") / F.lit(block_shingles)).cast("long").alias("blocks")
-    large = members.groupBy("band").agg(blocks).where("blocks > 2")
+    blocks = F.ceil(2 * F.sum("n_shingles") / F.lit(block_shingles)).cast("long")
+    sizes = members.groupBy("band").agg(F.when(blocks > 2, blocks).otherwise(1).alias("blocks"), F.count("*").alias("n"))
     units = (
-        members.join(large, "band", "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        join_to_one(members, sizes, "band", total)
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select(
@@ -286,7 +285,7 @@ def _unique_groups(
     total = candidates.count()
 
     def verified(members: DataFrame, name: str) -> DataFrame:
-        _links(texts, members, words, percent, block_shingles).write.parquet(f"{path}/{name}")
+        _links(texts, members, total, words, percent, block_shingles).write.parquet(f"{path}/{name}")
         return spark.read.schema("a long, b long").parquet(f"{path}/{name}")
 
     largest = candidates.groupBy("doc_id", "n_shingles").agg(F.max(F.struct("n", "band")).alias("top"))
@@ -297,7 +296,8 @@ def _unique_groups(
         "doc_id", "n_shingles", "band", F.coalesce("root", "doc_id").alias("root")
     )
     apart = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-    more = verified(join_to_one(rooted.drop("n"), apart.where("low < high"), "band", total), "more-links")
+    unconnected = join_to_one(rooted, apart.where("low < high"), "band", total).select(rooted.columns)
+    more = verified(unconnected, "more-links")
     groups = connected_components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     members = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(

@@ -26,6 +26,8 @@ RANGES_PER_SHARD = 8
 SAMPLES_PER_RANGE = 16
 CELL_ROWS = 500_000
 RECORD_BYTES = 8
+#: Copies of a text stay in one shard up to this part of a shard's bytes; beyond it they would unbalance the shards.
+WHOLE_GROUP = 1 / 20
 LEAST_TIE = -(1 << 63)
 
 
@@ -60,7 +62,7 @@ def shard_by_size(
     A record's size is the UTF-8 length of its text and 8 bytes more; null
     texts have no length.  Returns the id, ``size``, ``text_crc32`` (null for a
     null text), ``shard`` and ``slot`` (0, 1, 2 ... without gaps in a shard).
-    Equal texts share a shard unless their copies make up over a hundredth of
+    Equal texts share a shard unless their copies make up over a twentieth of
     one.  An empty table gives no rows.  Rows with a null or repeated id are
     records of their own.
     """
@@ -146,7 +148,7 @@ def _shard_unique(
         .withColumn("text_at", F.when(F.col("crowd") == 0, F.min("at").over(copies)).otherwise(F.col("crowd_at")))
         .withColumn("text_bytes", F.when(F.col("crowd") == 0, F.sum("size").over(copies)).otherwise(F.col("crowd_bytes")))
     )
-    together = F.col("text_bytes") * (100 * shards) <= total
+    together = F.col("text_bytes") * shards <= total * WHOLE_GROUP
     centre = F.when(together, F.col("text_at") + F.col("text_bytes") / 2).otherwise(F.col("at") + F.col("size") / 2)
     placed = placed.withColumn("shard", F.least(F.floor(centre * shards / total), F.lit(shards - 1)).cast("int"))
 
