@@ -1,6 +1,7 @@
 """The corpus pipeline stage by stage, and the digests of formatted chats, on made-up rows."""
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,17 +9,19 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shoplake.llm import chat_format
 
-GOOD = " ".join(["the people of this town like to walk by the river when the weather is good"] * 2)
+WORDS = """the people of this town like to walk by river when weather is good and they talk about what their children
+learn at school how bread was made in old days why trees lose leaves before winter comes or where best market can be found
+she told him that nothing would ever change here but we all know it does slowly with every year""".split()
 
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     """A made-up corpus: different texts, copies, near copies, toxic texts, and rows without words."""
-    names = ["anna", "bela", "cora", "dora", "emil", "finn", "gary", "hans", "ivan", "jane"]
-    different = [f"{a} told {b} that {c} {GOOD} and {b} asked {a}" for a in names for b in names for c in names[:2] if a != b]
-    long = " ".join(f"{a} met {b} and they talked about {c}" for a in names for b in names for c in names[:3])
+    rng = random.Random(7)
+    different = [" ".join(rng.choices(WORDS, k=40)) for _ in range(180)]
+    long = " ".join(rng.choices(WORDS, k=300))
     texts = [*different, different[0], different[0].capitalize(), long, f"{long} again", None, "", "123 456"]
-    texts += [f"{t} vile vile vile vile" for t in different[:60]]
+    texts += [f"{' '.join(rng.choices(WORDS, k=40))} vile vile vile vile" for _ in range(20)]
     rows = [(i, t, None if t is None else "en", "made up", 1) for i, t in enumerate(texts)]
     path = str(tmp_path_factory.mktemp("corpus"))
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int").write.parquet(
