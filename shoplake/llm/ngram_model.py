@@ -1,18 +1,22 @@
 """Scoring texts with an n-gram model held in Elias-Fano tries.
 
-The model is a bigram model with absolute discounting over words.  It is as
-large as the corpus makes it, so no worker ever holds it whole:
+The model interpolates n-grams of words up to a chosen order with absolute
+discounting.  It is as large as the corpus makes it, so no worker ever holds it
+whole:
 
-1. Documents are packed into blocks of a few million tokens: a dictionary of
+1. Documents are packed into blocks of about a million tokens: a dictionary of
    word hashes and the texts as numbers into it.
-2. Every block sends its distinct bigrams with their training counts to the
-   shards that own the first words.  A shard adds up the counts and builds its
+2. Contexts that make up a notable share of all tokens are found, and what
+   follows them is dealt out to slices by the following word.  A slice is a
+   context of its own, so no shard gets more than a slice of a frequent word.
+3. Every block sends its distinct n-grams with their training counts to the
+   shards that own their contexts.  A shard adds up the counts and builds its
    part of the trie: a level of contexts whose monotone pointers into the level
    of successors are Elias-Fano coded, and sorted successors with quantised
    smoothed probabilities.  The levels are memory-mapped.  The shard looks up
-   the bigrams it was sent, each by a search among the successors of its
-   context only, and returns one byte per bigram in the order it got them.
-3. Blocks meet their answers and add up the scores of their documents.
+   the n-grams it was sent, each by a search among the successors of its
+   context only, and returns one byte per n-gram in the order it got them.
+4. Blocks meet their answers and add up the scores of their documents.
 """
 
 from __future__ import annotations
@@ -20,19 +24,24 @@ from __future__ import annotations
 import os
 import tempfile
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.batches import hash_words, runs
+from shoplake.llm.batches import hash_words, mix, runs
 from shoplake.llm.identity import per_row
 from shoplake.session import new_work_dir
 from shoplake.sources.snapshot import read_raw
 
-BLOCK_TOKENS = 2_000_000
+ORDER = 3
+BLOCK_TOKENS = 1_000_000
 SHARD_TOKENS = 4_000_000
+SLICES_PER_SHARD = 4
+#: A slice holds at least this part of all tokens, which bounds the tables of frequent contexts.
+LEAST_SLICE = 1e-5
 DISCOUNT = 0.75
 STEPS_PER_BIT = 8
 
@@ -40,8 +49,12 @@ _BEGIN, _END = np.uint64(1), np.uint64(2)  # stand before the first and after th
 _SUCCESSOR_BITS = 40
 
 _BLOCK = "block long, n_tokens long, n_trained long, docs binary, trained binary, lengths binary, words binary, low binary, high binary"
-_REQUEST = "shard long, block long, words binary, uses binary, fans binary, low binary, high binary, counts binary"
-_ANSWER = "block long, shard long, vocabulary long, uses binary, back_off binary, codes binary"
+_REQUEST = "shard long, block long, contexts binary, uses binary, fans binary, low binary, high binary, counts binary"
+_ANSWER = (
+    "block long, shard long, vocabulary long, uses binary, back_off binary, codes binary, "
+    "slices binary, slice_uses binary, slice_fans binary"
+)
+_FREQUENT = "context long, uses long"
 _SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -92,7 +105,7 @@ def restore(codes: np.ndarray) -> np.ndarray:
     return np.where(codes > 0, 2.0 ** (-(codes.astype(np.float64) - 1) / STEPS_PER_BIT), 0.0)
 
 
-class BigramTrie:
+class SuccessorTrie:
     """Contexts, pointers to their successors, and quantised probabilities, in memory-mapped levels."""
 
     def __init__(self, contexts: int, context: np.ndarray, successor: np.ndarray, counts: np.ndarray, folder: str):
@@ -103,8 +116,8 @@ class BigramTrie:
         at = np.flatnonzero(new)
         counts = np.add.reduceat(counts, at) if len(at) else counts
         context, successor = context[at], successor[at]
-        totals = np.bincount(context, weights=counts, minlength=contexts)
-        fans = np.bincount(context, minlength=contexts)
+        self.totals = totals = np.bincount(context, weights=counts, minlength=contexts)
+        self.fans = fans = np.bincount(context, minlength=contexts)
         self.pointers = MonotoneArray(np.concatenate([[0], np.cumsum(fans)]))
         self.successors = self._mapped(folder, "successors", successor)
         self.codes = self._mapped(folder, "codes", quantise((counts - DISCOUNT) / totals[context]))
@@ -118,7 +131,7 @@ class BigramTrie:
         return np.load(path, mmap_mode="r") if len(level) else level
 
     def find(self, context: np.ndarray, successor: np.ndarray) -> np.ndarray:
-        """Codes of many bigrams, 0 where the trie has none: a binary search among each context's successors."""
+        """Codes of many n-grams, 0 where the trie has none: a binary search among each context's successors."""
         low, end = self.pointers[context], self.pointers[context + 1]
         high = end.copy()
         active = np.flatnonzero(low < high)
@@ -169,144 +182,280 @@ def _pack(block_tokens: int):
     return run
 
 
+@dataclass
+class Frequent:
+    """Frequent contexts and their slices, both sorted by key.
+
+    ``back_off`` (per context) and ``share`` (per slice: its part of the
+    context's uses) are known once the shards have counted.
+    """
+
+    contexts: np.ndarray
+    parts: np.ndarray
+    back_off: np.ndarray | None = None
+    share: np.ndarray | None = None
+
+    def __post_init__(self):
+        first = np.repeat(np.cumsum(self.parts) - self.parts, self.parts)
+        self.owner = np.repeat(np.arange(len(self.contexts)), self.parts)
+        self.slices = _slice_keys(self.contexts[self.owner], np.arange(len(self.owner)) - first)
+        order = np.argsort(self.slices)
+        self.slices, self.owner = self.slices[order], self.owner[order]
+
+    def learn(self, uses: np.ndarray, fans: np.ndarray) -> None:
+        """Put together what the shards counted per slice."""
+        n = len(self.contexts)
+        total = np.bincount(self.owner, weights=uses, minlength=n)
+        fan = np.bincount(self.owner, weights=fans, minlength=n)
+        self.back_off = restore(quantise(np.where(total > 0, DISCOUNT * fan / np.maximum(total, 1), 1.0)))
+        self.share = uses / np.maximum(total, 1)[self.owner]
+
+
+def _slice_keys(context: np.ndarray, part: np.ndarray) -> np.ndarray:
+    return mix(context + (part.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _positions(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``wanted`` stand in the sorted ``keys``, -1 where they do not."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+
+
 class _Block:
-    """A block's dictionary (with the begin mark last), tokens, and distinct bigrams."""
+    """A block's dictionary (with the begin mark last) and tokens."""
 
-    def __init__(self, row: dict, inverse: bool):
+    def __init__(self, row: dict):
         read = lambda name, kind: np.frombuffer(row[name], dtype=kind)
         self.docs, self.trained, self.lengths = read("docs", np.int64), read("trained", bool), read("lengths", np.int64)
         self.words = np.append(read("words", np.uint64), _BEGIN)
         self.tokens = read("low", np.uint16) | (read("high", np.uint16).astype(np.uint32) << np.uint32(16))
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)[:-1]])
-        before = np.empty(len(self.tokens), dtype=np.uint64)
-        before[1:] = self.tokens[:-1]
-        before[self.starts] = len(self.words) - 1
-        pairs = (before << np.uint64(32)) | self.tokens
-        if inverse:
-            self.pairs, self.pair_of = np.unique(pairs, return_inverse=True)
-        else:
-            in_training = np.repeat(self.trained, self.lengths)
-            self.uses = np.bincount(self.tokens[in_training], minlength=len(self.words))
-            # The lowest bit marks training, so that one sort gives distinct bigrams with their training counts.
-            flagged, counts = np.unique((pairs << np.uint64(1)) | in_training, return_counts=True)
-            plain = flagged >> np.uint64(1)
-            first = np.flatnonzero(np.concatenate([[True], plain[1:] != plain[:-1]]))
-            self.pairs = plain[first]
-            self.counts = np.add.reduceat(counts * (flagged & np.uint64(1)).astype(np.int64), first)
-        self.context = (self.pairs >> np.uint64(32)).astype(np.int64)
-
-    def shards(self, n: int) -> np.ndarray:
-        return ((self.words >> np.uint64(20)) % np.uint64(n)).astype(np.int64)
-
-
-def _ask(shards: int):
+
+    def levels(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For n-grams of 2 to ``order`` words: the keys of their contexts; context and last word
+        of every distinct n-gram; and which n-gram ends at each token."""
+        keys, gram_of = self.words, self.tokens
+        for _ in range(order - 1):
+            before = np.empty(len(self.tokens), dtype=np.uint64)
+            before[1:] = gram_of[:-1]
+            before[self.starts] = len(keys) - 1
+            grams, gram_of = np.unique((before << np.uint64(32)) | self.tokens, return_inverse=True)
+            context, word = (grams >> np.uint64(32)).astype(np.int64), (grams & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            yield keys, context, word, gram_of
+            # An n-gram is a context of the next longer ones; the begin mark stays last.
+            keys = np.append(mix(keys[context] * np.uint64(0xD6E8FEB86659FD93) + self.words[word]), mix(keys[-1:]))
+
+
+class _Routes:
+    """A block's contexts and n-grams of all lengths in the order in which the shards get them."""
+
+    def __init__(self, block: _Block, order: int, frequent: Frequent, shards: int):
+        self.levels, keys, places, successors = [], [], [], []
+        n_places = n_grams = 0
+        for contexts, context, word, gram_of in block.levels(order):
+            successor = block.words[word]
+            at = _positions(frequent.contexts, contexts)
+            split = np.flatnonzero(at[context] >= 0)
+            parts = frequent.parts[at[context[split]]].astype(np.uint64)
+            part_keys = _slice_keys(contexts[context[split]], successor[split] % parts)
+            slices, slice_of = np.unique(part_keys, return_inverse=True)
+            place = context.copy()
+            place[split] = len(contexts) + slice_of
+            self.levels.append((n_places, len(contexts), at, n_grams, context, gram_of))
+            keys += [contexts, slices]
+            places.append(place + n_places)
+            successors.append(successor >> np.uint64(64 - _SUCCESSOR_BITS))
+            n_places += len(contexts) + len(slices)
+            n_grams += len(place)
+        self.keys, self.place = np.concatenate(keys), np.concatenate(places)
+        self.successor = np.concatenate(successors)
+        owner = ((self.keys >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
+        self.place_order = np.argsort(owner, kind="stable")
+        rank = np.empty(n_places, dtype=np.int64)
+        rank[self.place_order] = np.arange(n_places)
+        self.gram_order = np.argsort(rank[self.place], kind="stable")
+        self.fans = np.bincount(rank[self.place], minlength=n_places)
+        self.shards, first = np.unique(owner[self.place_order], return_index=True)
+        self.place_cuts = np.append(first, n_places)
+        self.gram_cuts = np.concatenate([[0], np.cumsum(self.fans)])[self.place_cuts]
+
+    def parts(self) -> Iterator[tuple[int, slice, slice]]:
+        """The shards that the block has something for, with their contexts and n-grams."""
+        for i, shard in enumerate(self.shards):
+            yield int(shard), slice(*self.place_cuts[i : i + 2]), slice(*self.gram_cuts[i : i + 2])
+
+
+def _frequent(order: int, share: float):
+    """Contexts that stand before at least ``share`` of a block's tokens."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {n: batch.column(n)[i].as_py() for n in batch.schema.names}
-                block = _Block(row, inverse=False)
-                owner = block.shards(shards)
-                fans = np.bincount(block.context, minlength=len(block.words))
-                successor = block.words[(block.pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-                successor = successor >> np.uint64(64 - _SUCCESSOR_BITS)
-                pair_owner = owner[block.context]
-                for shard in range(shards):
-                    mine, pairs = owner == shard, pair_owner == shard
-                    yield _row(
-                        _REQUEST, shard, row["block"], block.words[mine], block.uses[mine].astype(np.int64),
-                        fans[mine].astype(np.uint32), successor[pairs].astype(np.uint32),
-                        (successor[pairs] >> np.uint64(32)).astype(np.uint8), block.counts[pairs].astype(np.uint32),
-                    )
+        for row in _rows(batches):
+            block = _Block(row)
+            for keys, context, _, gram_of in block.levels(order):
+                uses = np.bincount(context[gram_of], minlength=len(keys))
+                often = np.flatnonzero(uses >= max(1, share * len(block.tokens)))
+                columns = [pa.array(keys[often].view(np.int64)), pa.array(uses[often])]
+                yield pa.RecordBatch.from_arrays(columns, names=["context", "uses"])
 
     return run
 
 
-def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in runs(batches, "shard"):
-        asked = table.to_pylist()
-        read = lambda name, kind: np.concatenate([np.frombuffer(r[name], dtype=kind) for r in asked])
-        words, context = np.unique(read("words", np.uint64), return_inverse=True)
-        uses = np.bincount(context, weights=read("uses", np.int64), minlength=len(words)).astype(np.int64)
-        pair_context = np.repeat(context, read("fans", np.uint32))
-        successor = read("low", np.uint32) | (read("high", np.uint8).astype(np.uint64) << np.uint64(32))
-        counts = read("counts", np.uint32).astype(np.int64)
-        seen = counts > 0
-        # The levels are this task's own files; a repeated task writes them anew.
-        with tempfile.TemporaryDirectory() as folder:
-            trie = BigramTrie(len(words), pair_context[seen], successor[seen], counts[seen], folder)
-            word_at = pair_at = 0
-            for row in asked:
-                n_words, n_pairs = len(row["words"]) // 8, len(row["high"])
-                own = context[word_at : word_at + n_words]
-                pairs = slice(pair_at, pair_at + n_pairs)
-                codes = trie.find(pair_context[pairs], successor[pairs])
+def _ask(order: int, frequent: Frequent, shards: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = _Block(row)
+            routes = _Routes(block, order, frequent, shards)
+            in_training = np.repeat(block.trained, block.lengths)
+            uses = np.zeros(len(routes.keys), dtype=np.int64)
+            uses[: len(block.words)] = np.bincount(block.tokens[in_training], minlength=len(block.words))
+            counts = np.concatenate([
+                np.bincount(gram_of[in_training], minlength=len(context)) for *_, context, gram_of in routes.levels
+            ]).astype(np.uint32)[routes.gram_order]
+            keys, uses = routes.keys[routes.place_order], uses[routes.place_order]
+            fans, successor = routes.fans.astype(np.uint32), routes.successor[routes.gram_order]
+            for shard, places, grams in routes.parts():
                 yield _row(
-                    _ANSWER, row["block"], row["shard"], int((uses > 0).sum()), uses[own], trie.back_off[own], codes
+                    _REQUEST, shard, row["block"], keys[places], uses[places], fans[places],
+                    successor[grams].astype(np.uint32), (successor[grams] >> np.uint64(32)).astype(np.uint8), counts[grams],
                 )
-                word_at, pair_at = word_at + n_words, pair_at + n_pairs
 
+    return run
+
+
+def _answer(slices: np.ndarray):
+    """Count, build and search one shard after the other; its first answer also reports the ``slices`` it holds."""
 
-def _score(shards: int, trained: int, vocabulary: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {n: batch.column(n)[i].as_py() for n in batch.schema.names}
-                block = _Block(row, inverse=True)
-                owner = block.shards(shards)
-                uses = np.zeros(len(block.words), dtype=np.int64)
-                back_off = np.zeros(len(block.words))
-                seen = np.zeros(len(block.pairs))
-                pair_owner = owner[block.context]
-                for answer in row["answers"]:
-                    mine = owner == answer["shard"]
-                    uses[mine] = np.frombuffer(answer["uses"], dtype=np.int64)
-                    back_off[mine] = restore(np.frombuffer(answer["back_off"], dtype=np.uint8))
-                    seen[pair_owner == answer["shard"]] = restore(np.frombuffer(answer["codes"], dtype=np.uint8))
-                single = (uses + 0.5) / (trained + 0.5 * (vocabulary + 1))
-                follows = (block.pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-                pair = np.log10(seen + back_off[block.context] * single[follows])
-                total = lambda values: np.add.reduceat(values, block.starts)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(block.docs),
-                        pa.array(~block.trained),
-                        pa.array(block.lengths),
-                        pa.array(total((uses[block.tokens] > 0).astype(np.int64))),
-                        pa.array(np.full(len(block.docs), trained)),
-                        pa.array(total(np.log10(single)[block.tokens])),
-                        pa.array(total(pair[block.pair_of])),
-                    ],
-                    names=[f.split()[0] for f in _SCORED.split(", ")],
-                )
+        for table in runs(batches, "shard"):
+            asked = table.to_pylist()
+            read = lambda name, kind: np.concatenate([np.frombuffer(r[name], dtype=kind) for r in asked])
+            keys, context = np.unique(read("contexts", np.uint64), return_inverse=True)
+            uses = np.bincount(context, weights=read("uses", np.int64), minlength=len(keys)).astype(np.int64)
+            gram_context = np.repeat(context, read("fans", np.uint32))
+            successor = read("low", np.uint32) | (read("high", np.uint8).astype(np.uint64) << np.uint64(32))
+            counts = read("counts", np.uint32).astype(np.int64)
+            seen = counts > 0
+            # The levels are this task's own files; a repeated task writes them anew.
+            with tempfile.TemporaryDirectory() as folder:
+                trie = SuccessorTrie(len(keys), gram_context[seen], successor[seen], counts[seen], folder)
+                own_slices = np.flatnonzero(_positions(slices, keys) >= 0)
+                place_at = gram_at = 0
+                for row in asked:
+                    n_places, n_grams = len(row["contexts"]) // 8, len(row["high"])
+                    own = context[place_at : place_at + n_places]
+                    grams = slice(gram_at, gram_at + n_grams)
+                    yield _row(
+                        _ANSWER, row["block"], row["shard"], int((uses > 0).sum()), uses[own], trie.back_off[own],
+                        trie.find(gram_context[grams], successor[grams]),
+                        keys[own_slices], trie.totals[own_slices].astype(np.int64), trie.fans[own_slices].astype(np.int64),
+                    )
+                    own_slices = own_slices[:0]
+                    place_at, gram_at = place_at + n_places, gram_at + n_grams
+
+    return run
+
+
+def _score(order: int, frequent: Frequent, shards: int, trained: int, vocabulary: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = _Block(row)
+            routes = _Routes(block, order, frequent, shards)
+            uses = np.zeros(len(routes.keys), dtype=np.int64)
+            back_off, codes = np.zeros(len(routes.keys), dtype=np.uint8), np.zeros(len(routes.place), dtype=np.uint8)
+            answers = {answer["shard"]: answer for answer in row["answers"]}
+            for shard, places, grams in routes.parts():
+                answer = answers[shard]
+                uses[routes.place_order[places]] = np.frombuffer(answer["uses"], dtype=np.int64)
+                back_off[routes.place_order[places]] = np.frombuffer(answer["back_off"], dtype=np.uint8)
+                codes[routes.gram_order[grams]] = np.frombuffer(answer["codes"], dtype=np.uint8)
+            uses = uses[: len(block.words)]
+            single = (uses + 0.5) / (trained + 0.5 * (vocabulary + 1))
+            probability = single[block.tokens]
+            for first, n_contexts, at, first_gram, context, gram_of in routes.levels:
+                left = restore(back_off[first : first + n_contexts])
+                left[at >= 0] = frequent.back_off[at[at >= 0]]
+                grams = slice(first_gram, first_gram + len(context))
+                seen = restore(codes[grams])
+                split = np.flatnonzero(at[context] >= 0)
+                part = _positions(frequent.slices, routes.keys[routes.place[grams][split]])
+                seen[split] *= frequent.share[part]
+                probability = seen[gram_of] + left[context][gram_of] * probability
+            total = lambda values: np.add.reduceat(values, block.starts)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(block.docs),
+                    pa.array(~block.trained),
+                    pa.array(block.lengths),
+                    pa.array(total((uses[block.tokens] > 0).astype(np.int64))),
+                    pa.array(np.full(len(block.docs), trained)),
+                    pa.array(total(np.log10(single)[block.tokens])),
+                    pa.array(total(np.log10(probability))),
+                ],
+                names=[f.split()[0] for f in _SCORED.split(", ")],
+            )
 
     return run
 
 
+def _frequent_contexts(blocks: DataFrame, order: int, tokens: int, slice_tokens: float) -> Frequent:
+    """Every context used at least ``slice_tokens`` times, with enough slices for its uses.
+
+    Blocks leave out contexts below half that share of their tokens, which
+    together hides at most half of ``slice_tokens``.  So at most
+    ``2 * (order - 1) * tokens / slice_tokens`` contexts come to the driver.
+    """
+    found = blocks.mapInArrow(_frequent(order, slice_tokens / 2 / max(tokens, 1)), _FREQUENT)
+    found = found.groupBy("context").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= slice_tokens / 2)
+    rows = found.toPandas()
+    keys, uses = rows["context"].to_numpy(np.int64).view(np.uint64), rows["uses"].to_numpy(np.int64)
+    by_key = np.argsort(keys)
+    return Frequent(keys[by_key], np.ceil(uses[by_key] / slice_tokens).astype(np.int64) + 1)
+
+
+def _learn_slices(answers: DataFrame, frequent: Frequent) -> None:
+    uses, fans = np.zeros(len(frequent.slices), dtype=np.int64), np.zeros(len(frequent.slices), dtype=np.int64)
+    for row in answers.where("length(slices) > 0").select("slices", "slice_uses", "slice_fans").toLocalIterator():
+        at = _positions(frequent.slices, np.frombuffer(row.slices, dtype=np.uint64))
+        uses[at] = np.frombuffer(row.slice_uses, dtype=np.int64)
+        fans[at] = np.frombuffer(row.slice_fans, dtype=np.int64)
+    frequent.learn(uses, fans)
+
+
 def score_texts(
     docs: DataFrame,
     trained: Column,
     id_column: str = "doc_id",
     text_column: str = "text",
+    order: int = ORDER,
     block_tokens: int = BLOCK_TOKENS,
     shard_tokens: int = SHARD_TOKENS,
 ) -> DataFrame:
-    """Score every whole text with a bigram model learned from the rows where ``trained`` holds.
+    """Score every whole text with an n-gram model learned from the rows where ``trained`` holds.
 
+    ``order`` is the number of words in the longest n-grams, 2 or more.
     Tokens are the words between ASCII white space, with A-Z in lower case, and
     an end token after the last.  Returns per row: the id, ``held_out``,
     ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens`` (all
     tokens trained on), ``base_score`` and ``score``: the log10 probability of
-    the text under single words with add-half smoothing and under the bigram
+    the text under single words with add-half smoothing and under the n-gram
     model, which backs off to them.  Null texts count as empty and have the end
     token only.  An empty table gives no rows; without training rows every
     probability is 1.  Rows with a null or repeated id are scored one by one too.
     """
-    score = lambda rows, key: _score_unique(rows, trained, key, text_column, block_tokens, shard_tokens)
+    score = lambda rows, key: _score_unique(rows, trained, key, text_column, order, block_tokens, shard_tokens)
     return per_row(docs, id_column, score)
 
 
 def _score_unique(
-    docs: DataFrame, trained: Column, id_column: str, text_column: str, block_tokens: int, shard_tokens: int
+    docs: DataFrame, trained: Column, id_column: str, text_column: str, order: int, block_tokens: int, shard_tokens: int
 ) -> DataFrame:
     spark = docs.sparkSession
     path = new_work_dir(spark, "ngram-model")
@@ -314,16 +463,23 @@ def _score_unique(
     rows.mapInArrow(_pack(block_tokens), _BLOCK).write.option("compression", "zstd").parquet(f"{path}/blocks")
     blocks = spark.read.schema(_BLOCK).parquet(f"{path}/blocks")
     tokens, train_tokens = blocks.agg(F.sum("n_tokens"), F.sum("n_trained")).first()
-    shards = max(1, -(-(tokens or 0) // shard_tokens))
-
-    asked = blocks.mapInArrow(_ask(shards), _REQUEST).repartition(4 * shards, "shard").sortWithinPartitions("shard")
-    asked.mapInArrow(_answer, _ANSWER).write.option("compression", "zstd").parquet(f"{path}/answers")
+    tokens = tokens or 0
+    shards = max(1, -(-tokens * (order - 1) // shard_tokens))
+    slice_tokens = max(1, shard_tokens / SLICES_PER_SHARD, tokens * LEAST_SLICE)
+    frequent = _frequent_contexts(blocks, order, tokens, slice_tokens)
+
+    asked = blocks.mapInArrow(_ask(order, frequent, shards), _REQUEST)
+    asked = asked.repartition(4 * shards, "shard").sortWithinPartitions("shard")
+    asked.mapInArrow(_answer(frequent.slices), _ANSWER).write.option("compression", "zstd").parquet(f"{path}/answers")
     answers = spark.read.schema(_ANSWER).parquet(f"{path}/answers")
+    _learn_slices(answers, frequent)
     per_shard = answers.groupBy("shard").agg(F.max("vocabulary").alias("n"))
     vocabulary = per_shard.agg(F.sum("n")).first()[0] or 0
 
     given = answers.groupBy("block").agg(F.collect_list(F.struct("shard", "uses", "back_off", "codes")).alias("answers"))
-    scored = blocks.join(given, "block").mapInArrow(_score(shards, train_tokens or 0, vocabulary), _SCORED)
+    scored = blocks.join(given, "block").mapInArrow(
+        _score(order, frequent, shards, train_tokens or 0, vocabulary), _SCORED
+    )
     return scored.withColumnRenamed("doc_id", id_column)
 
 

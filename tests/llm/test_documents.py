@@ -148,30 +148,43 @@ def test_near_groups(docs, block_shingles):
     assert {r.doc_id: tuple(r)[1:] for r in found} == _near_groups({i * 3: t for i, t in enumerate(TEXTS)}, 4)
 
 
-def test_scores(docs):
+@pytest.mark.parametrize(("order", "shard_tokens"), [(2, 10**6), (3, 10**6), (2, 100), (3, 100), (4, 100)])
+def test_scores(docs, order, shard_tokens):
+    """Small shards make frequent contexts fall into slices, whose codes are rounded apart."""
     trained = {r.doc_id: r.t for r in docs.select("doc_id", ngram_model.in_training().alias("t")).collect()}
     tokens = {i * 3: [*_words(t), "</end>"] for i, t in enumerate(TEXTS)}
-    uses, pairs = Counter(), Counter()
-    for i, words in tokens.items():
-        if trained[i]:
-            uses.update(words)
-            pairs.update(zip(["<begin>", *words], words, strict=False))
+
+    def grams(words, n):
+        padded = ["<begin>"] * (n - 1) + words
+        return [tuple(padded[i : i + n]) for i in range(len(words))]
+
+    uses = {n: Counter(g for i, w in tokens.items() if trained[i] for g in grams(w, n)) for n in range(1, order + 1)}
     after, fans = Counter(), Counter()
-    for (first, _), n in pairs.items():
-        after[first] += n
-        fans[first] += 1
-    total = sum(uses.values())
+    for n in range(2, order + 1):
+        for gram, count in uses[n].items():
+            after[gram[:-1]] += count
+            fans[gram[:-1]] += 1
+    total = sum(uses[1].values())
     rounded = lambda p: 2 ** (-math.ceil(-8 * math.log2(p) - 1e-9) / 8)
-    for r in ngram_model.score_texts(docs, ngram_model.in_training(), block_tokens=50, shard_tokens=100).collect():
+    scored = ngram_model.score_texts(
+        docs, ngram_model.in_training(), order=order, block_tokens=50, shard_tokens=shard_tokens
+    ).collect()
+    assert len(scored) == len(TEXTS)
+    for r in scored:
         words = tokens[r.doc_id]
-        single = [(uses[w] + 0.5) / (total + 0.5 * (len(uses) + 1)) for w in words]
-        score = 0.0
-        for first, word, p in zip(["<begin>", *words], words, single, strict=False):
-            seen = rounded((pairs[first, word] - 0.75) / after[first]) if pairs[first, word] else 0.0
-            score += math.log10(seen + (rounded(0.75 * fans[first] / after[first]) if after[first] else 1.0) * p)
+        single = [(uses[1][w,] + 0.5) / (total + 0.5 * (len(uses[1]) + 1)) for w in words]
+        chances = single
+        for n in range(2, order + 1):
+            chances = [
+                (rounded((uses[n][g] - 0.75) / after[g[:-1]]) if uses[n][g] else 0.0)
+                + (rounded(0.75 * fans[g[:-1]] / after[g[:-1]]) if after[g[:-1]] else 1.0) * p
+                for g, p in zip(grams(words, n), chances, strict=True)
+            ]
         assert (r.held_out, r.n_tokens, r.train_tokens) == (not trained[r.doc_id], len(words), total)
-        assert r.n_known == sum(uses[w] > 0 for w in words)
-        assert r.base_score == pytest.approx(sum(map(math.log10, single))) and r.score == pytest.approx(score)
+        assert r.n_known == sum(uses[1][w,] > 0 for w in words)
+        assert r.base_score == pytest.approx(sum(map(math.log10, single)))
+        rounding = len(words) * math.log10(2) / 8 if shard_tokens == 100 else 1e-9
+        assert r.score == pytest.approx(sum(map(math.log10, chances)), abs=rounding)
 
 
 def test_pieces_are_those_of_the_library(docs):
