@@ -10,12 +10,13 @@ whole:
    follows them is dealt out to slices by the following word.  A slice is a
    context of its own, so no shard gets more than a slice of a frequent word.
 3. Every block sends its distinct n-grams with their training counts to the
-   shards that own their contexts.  A shard adds up the counts and builds its
-   part of the trie: a level of contexts whose monotone pointers into the level
-   of successors are Elias-Fano coded, and sorted successors with quantised
-   smoothed probabilities.  The levels are memory-mapped.  The shard looks up
-   the n-grams it was sent, each by a search among the successors of its
-   context only, and returns one byte per n-gram in the order it got them.
+   shards that own their first words.  They travel as a tree, so a word that
+   many n-grams begin with is sent once.  A shard adds up the counts and builds
+   its part of the trie: levels of sorted successors with quantised smoothed
+   probabilities, each with monotone pointers from the level above in
+   Elias-Fano code.  The levels are memory-mapped.  The shard looks up the
+   n-grams it was sent, each by a search among the successors of its context
+   only, and returns one byte per n-gram in the order it got them.
 4. Blocks meet their answers and add up the scores of their documents.
 """
 
@@ -58,9 +59,19 @@ _FREQUENT = "context long, uses long"
 _SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """An array as its size and its compressed bytes: shuffles alone compress numbers poorly."""
+    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True) if len(values) else b""
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True) if size else b"", dtype=kind)
+
+
 def _row(schema: str, *values) -> pa.RecordBatch:
     names = [field.split()[0] for field in schema.split(", ")]
-    columns = [pa.array([v.tobytes() if isinstance(v, np.ndarray) else v]) for v in values]
+    columns = [pa.array([_packed(v) if isinstance(v, np.ndarray) else v]) for v in values]
     return pa.RecordBatch.from_arrays(columns, names=names)
 
 
@@ -106,7 +117,7 @@ def restore(codes: np.ndarray) -> np.ndarray:
 
 
 class SuccessorTrie:
-    """Contexts, pointers to their successors, and quantised probabilities, in memory-mapped levels."""
+    """One level of the trie: pointers from contexts to their successors, and quantised probabilities."""
 
     def __init__(self, contexts: int, context: np.ndarray, successor: np.ndarray, counts: np.ndarray, folder: str):
         order = np.argsort((context.astype(np.uint64) << np.uint64(_SUCCESSOR_BITS)) | successor)
@@ -131,7 +142,7 @@ class SuccessorTrie:
         return np.load(path, mmap_mode="r") if len(level) else level
 
     def find(self, context: np.ndarray, successor: np.ndarray) -> np.ndarray:
-        """Codes of many n-grams, 0 where the trie has none: a binary search among each context's successors."""
+        """Places of many n-grams in this level, -1 where it has none: a binary search among each context's successors."""
         low, end = self.pointers[context], self.pointers[context + 1]
         high = end.copy()
         active = np.flatnonzero(low < high)
@@ -141,11 +152,11 @@ class SuccessorTrie:
             low[active[below]] = middle[below] + 1
             high[active[~below]] = middle[~below]
             active = active[low[active] < high[active]]
-        codes = np.zeros(len(context), dtype=np.uint8)
+        found = np.full(len(context), -1)
         inside = np.flatnonzero(low < end)
         inside = inside[self.successors[low[inside]] == successor[inside]]
-        codes[inside] = self.codes[low[inside]]
-        return codes
+        found[inside] = low[inside]
+        return found
 
 
 def _pack(block_tokens: int):
@@ -233,7 +244,7 @@ class _Block:
     """A block's dictionary (with the begin mark last) and tokens."""
 
     def __init__(self, row: dict):
-        read = lambda name, kind: np.frombuffer(row[name], dtype=kind)
+        read = lambda name, kind: _unpacked(row[name], kind)
         self.docs, self.trained, self.lengths = read("docs", np.int64), read("trained", bool), read("lengths", np.int64)
         self.words = np.append(read("words", np.uint64), _BEGIN)
         self.tokens = read("low", np.uint16) | (read("high", np.uint16).astype(np.uint32) << np.uint32(16))
@@ -255,42 +266,61 @@ class _Block:
 
 
 class _Routes:
-    """A block's contexts and n-grams of all lengths in the order in which the shards get them."""
+    """A block's n-grams as trees, in the order in which the shards get them.
+
+    Roots are words, slices of frequent contexts, and the begin marks of longer
+    n-grams.  An n-gram hangs below the n-gram that is its context, or below a
+    slice if that context is frequent.
+    """
 
     def __init__(self, block: _Block, order: int, frequent: Frequent, shards: int):
-        self.levels, keys, places, successors = [], [], [], []
-        n_places = n_grams = 0
+        roots, n_roots, n_grams = [block.words], len(block.words), 0
+        self.levels, successors, parents, depths = [], [], [], []
+        above, depth = np.arange(n_roots), np.zeros(n_roots, dtype=np.int8)
         for contexts, context, word, gram_of in block.levels(order):
+            if self.levels:  # contexts are the n-grams of the level before, and a begin mark
+                above = np.append(np.arange(n_grams - len(contexts) + 1, n_grams), n_roots)
+                depth = np.append(depths[-1] + 1, 0).astype(np.int8)
+                roots.append(contexts[-1:])
+                n_roots += 1
             successor = block.words[word]
             at = _positions(frequent.contexts, contexts)
             split = np.flatnonzero(at[context] >= 0)
             parts = frequent.parts[at[context[split]]].astype(np.uint64)
-            part_keys = _slice_keys(contexts[context[split]], successor[split] % parts)
-            slices, slice_of = np.unique(part_keys, return_inverse=True)
-            place = context.copy()
-            place[split] = len(contexts) + slice_of
-            self.levels.append((n_places, len(contexts), at, n_grams, context, gram_of))
-            keys += [contexts, slices]
-            places.append(place + n_places)
+            slices, slice_of = np.unique(
+                _slice_keys(contexts[context[split]], successor[split] % parts), return_inverse=True
+            )
+            parent, own_depth = above[context], depth[context]
+            parent[split], own_depth[split] = n_roots + slice_of, 0
+            self.levels.append((above, at, n_grams, context, gram_of, split, _positions(frequent.slices, slices)[slice_of]))
+            roots.append(slices)
+            parents.append(parent)
+            depths.append(own_depth)
             successors.append(successor >> np.uint64(64 - _SUCCESSOR_BITS))
-            n_places += len(contexts) + len(slices)
-            n_grams += len(place)
-        self.keys, self.place = np.concatenate(keys), np.concatenate(places)
-        self.successor = np.concatenate(successors)
-        owner = ((self.keys >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
-        self.place_order = np.argsort(owner, kind="stable")
-        rank = np.empty(n_places, dtype=np.int64)
-        rank[self.place_order] = np.arange(n_places)
-        self.gram_order = np.argsort(rank[self.place], kind="stable")
-        self.fans = np.bincount(rank[self.place], minlength=n_places)
-        self.shards, first = np.unique(owner[self.place_order], return_index=True)
-        self.place_cuts = np.append(first, n_places)
-        self.gram_cuts = np.concatenate([[0], np.cumsum(self.fans)])[self.place_cuts]
-
-    def parts(self) -> Iterator[tuple[int, slice, slice]]:
-        """The shards that the block has something for, with their contexts and n-grams."""
+            n_roots += len(slices)
+            n_grams += len(parent)
+        self.roots, self.successor = np.concatenate(roots), np.concatenate(successors)
+        parent, depth = np.concatenate(parents), np.concatenate(depths)
+        owner = ((self.roots >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
+        #: Per depth, from the roots on: the nodes in sending order, and where each shard's part begins.
+        self.orders, self.fans = [np.argsort(owner, kind="stable")], []
+        self.shards, first = np.unique(owner[self.orders[0]], return_index=True)
+        self.cuts = [np.append(first, n_roots)]
+        rank = np.empty(max(n_roots, n_grams), dtype=np.int64)
+        for step in range(order - 1):
+            rank[self.orders[-1]] = np.arange(len(self.orders[-1]))
+            nodes = np.flatnonzero(depth == step)
+            below = rank[parent[nodes]]
+            self.fans.append(np.bincount(below, minlength=len(self.orders[-1])).astype(np.uint32))
+            self.cuts.append(np.concatenate([[0], np.cumsum(self.fans[-1], dtype=np.int64)])[self.cuts[-1]])
+            self.orders.append(nodes[np.argsort(below, kind="stable")])
+
+    def parts(self) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
+        """The shards that the block has something for, with their nodes per depth, and the fans of all but the last."""
         for i, shard in enumerate(self.shards):
-            yield int(shard), slice(*self.place_cuts[i : i + 2]), slice(*self.gram_cuts[i : i + 2])
+            cuts = [slice(*c[i : i + 2]) for c in self.cuts]
+            nodes = [o[c] for o, c in zip(self.orders, cuts, strict=True)]
+            yield int(shard), nodes, np.concatenate([f[c] for f, c in zip(self.fans, cuts, strict=False)])
 
 
 def _frequent(order: int, share: float):
@@ -314,51 +344,75 @@ def _ask(order: int, frequent: Frequent, shards: int):
             block = _Block(row)
             routes = _Routes(block, order, frequent, shards)
             in_training = np.repeat(block.trained, block.lengths)
-            uses = np.zeros(len(routes.keys), dtype=np.int64)
+            uses = np.zeros(len(routes.roots), dtype=np.int64)
             uses[: len(block.words)] = np.bincount(block.tokens[in_training], minlength=len(block.words))
             counts = np.concatenate([
-                np.bincount(gram_of[in_training], minlength=len(context)) for *_, context, gram_of in routes.levels
-            ]).astype(np.uint32)[routes.gram_order]
-            keys, uses = routes.keys[routes.place_order], uses[routes.place_order]
-            fans, successor = routes.fans.astype(np.uint32), routes.successor[routes.gram_order]
-            for shard, places, grams in routes.parts():
+                np.bincount(gram_of[in_training], minlength=len(context)).astype(np.uint32)
+                for _, _, _, context, gram_of, _, _ in routes.levels
+            ])
+            for shard, (roots, *grams), fans in routes.parts():
+                grams = np.concatenate(grams)
+                successor = routes.successor[grams]
                 yield _row(
-                    _REQUEST, shard, row["block"], keys[places], uses[places], fans[places],
-                    successor[grams].astype(np.uint32), (successor[grams] >> np.uint64(32)).astype(np.uint8), counts[grams],
+                    _REQUEST, shard, row["block"], routes.roots[roots], uses[roots], fans,
+                    successor.astype(np.uint32), (successor >> np.uint64(32)).astype(np.uint8), counts[grams],
                 )
 
     return run
 
 
-def _answer(slices: np.ndarray):
+class _Asked:
+    """What one block asks a shard, with the fans and n-grams of every depth apart."""
+
+    def __init__(self, row: dict, order: int):
+        self.block, self.shard = row["block"], row["shard"]
+        self.roots, self.uses = _unpacked(row["contexts"], np.uint64), _unpacked(row["uses"], np.int64)
+        fans, counts = _unpacked(row["fans"], np.uint32), _unpacked(row["counts"], np.uint32)
+        successor = _unpacked(row["low"], np.uint32) | (_unpacked(row["high"], np.uint8).astype(np.uint64) << np.uint64(32))
+        self.depths, contexts, fan_at, gram_at = [], len(self.roots), 0, 0
+        for _ in range(order - 1):
+            own = fans[fan_at : fan_at + contexts]
+            grams = slice(gram_at, gram_at + int(own.sum()))
+            self.depths.append((own, successor[grams], counts[grams]))
+            fan_at, gram_at, contexts = fan_at + contexts, grams.stop, grams.stop - grams.start
+
+
+def _answer(order: int, slices: np.ndarray):
     """Count, build and search one shard after the other; its first answer also reports the ``slices`` it holds."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, "shard"):
-            asked = table.to_pylist()
-            read = lambda name, kind: np.concatenate([np.frombuffer(r[name], dtype=kind) for r in asked])
-            keys, context = np.unique(read("contexts", np.uint64), return_inverse=True)
-            uses = np.bincount(context, weights=read("uses", np.int64), minlength=len(keys)).astype(np.int64)
-            gram_context = np.repeat(context, read("fans", np.uint32))
-            successor = read("low", np.uint32) | (read("high", np.uint8).astype(np.uint64) << np.uint64(32))
-            counts = read("counts", np.uint32).astype(np.int64)
-            seen = counts > 0
-            # The levels are this task's own files; a repeated task writes them anew.
-            with tempfile.TemporaryDirectory() as folder:
-                trie = SuccessorTrie(len(keys), gram_context[seen], successor[seen], counts[seen], folder)
-                own_slices = np.flatnonzero(_positions(slices, keys) >= 0)
-                place_at = gram_at = 0
-                for row in asked:
-                    n_places, n_grams = len(row["contexts"]) // 8, len(row["high"])
-                    own = context[place_at : place_at + n_places]
-                    grams = slice(gram_at, gram_at + n_grams)
-                    yield _row(
-                        _ANSWER, row["block"], row["shard"], int((uses > 0).sum()), uses[own], trie.back_off[own],
-                        trie.find(gram_context[grams], successor[grams]),
-                        keys[own_slices], trie.totals[own_slices].astype(np.int64), trie.fans[own_slices].astype(np.int64),
+            asked = [_Asked(row, order) for row in table.to_pylist()]
+            del table
+            keys, context = np.unique(np.concatenate([a.roots for a in asked]), return_inverse=True)
+            uses = np.bincount(context, weights=np.concatenate([a.uses for a in asked]), minlength=len(keys)).astype(np.int64)
+            cut = lambda values, sizes: np.split(values, np.cumsum(sizes)[:-1])
+            own_uses = cut(uses[context], [len(a.roots) for a in asked])
+            back_offs, codes, contexts = [], [], len(keys)
+            for depth in range(order - 1):
+                fans, successor, counts = (np.concatenate(c) for c in zip(*[a.depths[depth] for a in asked], strict=True))
+                gram_context, seen = np.repeat(context, fans), counts > 0
+                # The levels are this task's own files; a repeated task writes them anew.
+                with tempfile.TemporaryDirectory() as folder:
+                    level = SuccessorTrie(
+                        contexts, gram_context[seen], successor[seen], counts[seen].astype(np.int64), folder
                     )
-                    own_slices = own_slices[:0]
-                    place_at, gram_at = place_at + n_places, gram_at + n_grams
+                    found = level.find(gram_context, successor)
+                    n_found = len(level.codes)
+                    own_codes = np.append(level.codes, np.uint8(0))[found]
+                back_offs.append(cut(level.back_off[context], [len(a.depths[depth][0]) for a in asked]))
+                codes.append(cut(own_codes, [len(a.depths[depth][1]) for a in asked]))
+                if depth == 0:
+                    own = np.flatnonzero(_positions(slices, keys) >= 0)
+                    report = [keys[own], level.totals[own].astype(np.int64), level.fans[own].astype(np.int64)]
+                # What the level lacks was never seen in training, nor was anything after it.
+                context, contexts = np.where(found >= 0, found, n_found), n_found + 1
+            for i, a in enumerate(asked):
+                yield _row(
+                    _ANSWER, a.block, a.shard, int((uses > 0).sum()), own_uses[i],
+                    np.concatenate([b[i] for b in back_offs]), np.concatenate([c[i] for c in codes]), *report,
+                )
+                report = [part[:0] for part in report]
 
     return run
 
@@ -368,24 +422,26 @@ def _score(order: int, frequent: Frequent, shards: int, trained: int, vocabulary
         for row in _rows(batches):
             block = _Block(row)
             routes = _Routes(block, order, frequent, shards)
-            uses = np.zeros(len(routes.keys), dtype=np.int64)
-            back_off, codes = np.zeros(len(routes.keys), dtype=np.uint8), np.zeros(len(routes.place), dtype=np.uint8)
+            n_roots, n_grams = len(routes.roots), len(routes.successor)
+            uses, codes = np.zeros(n_roots, dtype=np.int64), np.zeros(n_grams, dtype=np.uint8)
+            root_left, gram_left = np.zeros(n_roots, dtype=np.uint8), np.zeros(n_grams, dtype=np.uint8)
             answers = {answer["shard"]: answer for answer in row["answers"]}
-            for shard, places, grams in routes.parts():
+            for shard, (roots, *grams), _ in routes.parts():
                 answer = answers[shard]
-                uses[routes.place_order[places]] = np.frombuffer(answer["uses"], dtype=np.int64)
-                back_off[routes.place_order[places]] = np.frombuffer(answer["back_off"], dtype=np.uint8)
-                codes[routes.gram_order[grams]] = np.frombuffer(answer["codes"], dtype=np.uint8)
+                uses[roots] = _unpacked(answer["uses"], np.int64)
+                codes[np.concatenate(grams)] = _unpacked(answer["codes"], np.uint8)
+                left = _unpacked(answer["back_off"], np.uint8)
+                root_left[roots] = left[: len(roots)]
+                gram_left[np.concatenate([roots[:0], *grams[:-1]])] = left[len(roots) :]
             uses = uses[: len(block.words)]
             single = (uses + 0.5) / (trained + 0.5 * (vocabulary + 1))
             probability = single[block.tokens]
-            for first, n_contexts, at, first_gram, context, gram_of in routes.levels:
-                left = restore(back_off[first : first + n_contexts])
+            for above, at, first, context, gram_of, split, part in routes.levels:
+                # Contexts of the first level are roots; later ones are n-grams, but for the begin mark.
+                left = root_left[above] if first == 0 else np.append(gram_left[above[:-1]], root_left[above[-1]])
+                left = restore(left)
                 left[at >= 0] = frequent.back_off[at[at >= 0]]
-                grams = slice(first_gram, first_gram + len(context))
-                seen = restore(codes[grams])
-                split = np.flatnonzero(at[context] >= 0)
-                part = _positions(frequent.slices, routes.keys[routes.place[grams][split]])
+                seen = restore(codes[first : first + len(context)])
                 seen[split] *= frequent.share[part]
                 probability = seen[gram_of] + left[context][gram_of] * probability
             total = lambda values: np.add.reduceat(values, block.starts)
@@ -423,9 +479,9 @@ def _frequent_contexts(blocks: DataFrame, order: int, tokens: int, slice_tokens:
 def _learn_slices(answers: DataFrame, frequent: Frequent) -> None:
     uses, fans = np.zeros(len(frequent.slices), dtype=np.int64), np.zeros(len(frequent.slices), dtype=np.int64)
     for row in answers.where("length(slices) > 0").select("slices", "slice_uses", "slice_fans").toLocalIterator():
-        at = _positions(frequent.slices, np.frombuffer(row.slices, dtype=np.uint64))
-        uses[at] = np.frombuffer(row.slice_uses, dtype=np.int64)
-        fans[at] = np.frombuffer(row.slice_fans, dtype=np.int64)
+        at = _positions(frequent.slices, _unpacked(row.slices, np.uint64))
+        uses[at] = _unpacked(row.slice_uses, np.int64)
+        fans[at] = _unpacked(row.slice_fans, np.int64)
     frequent.learn(uses, fans)
 
 
@@ -470,7 +526,7 @@ def _score_unique(
 
     asked = blocks.mapInArrow(_ask(order, frequent, shards), _REQUEST)
     asked = asked.repartition(4 * shards, "shard").sortWithinPartitions("shard")
-    asked.mapInArrow(_answer(frequent.slices), _ANSWER).write.option("compression", "zstd").parquet(f"{path}/answers")
+    asked.mapInArrow(_answer(order, frequent.slices), _ANSWER).write.option("compression", "zstd").parquet(f"{path}/answers")
     answers = spark.read.schema(_ANSWER).parquet(f"{path}/answers")
     _learn_slices(answers, frequent)
     per_shard = answers.groupBy("shard").agg(F.max("vocabulary").alias("n"))
