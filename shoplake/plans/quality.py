@@ -22,7 +22,7 @@ from shoplake.catalog import (
 from shoplake.functions.casts import cast_date, cast_int
 from shoplake.functions.text import has_edge_space, has_edge_whitespace, is_blank, trim_spaces
 from shoplake.operators import integrity
-from shoplake.operators.cleaning import distinct_rows, filter_not_null
+from shoplake.operators.cleaning import distinct_rows, filter_not_null, row_counts
 from shoplake.operators.schema import conversion
 from shoplake.plans.reference_sql import SILVER_OOS_SQL, date_sql, int_sql, landed_sql, silver_sql, warehouse_sql
 from shoplake.plans.warehouse import Snapshot
@@ -205,9 +205,8 @@ def exact_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for table in [*SHOP_TABLES, "oos_replies"]:
         df = s.replies if table == "oos_replies" else s.landed(table)
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
-            groups.agg(
+            row_counts(df).agg(
                 F.sum("_n").cast("bigint").alias("n_rows"),
                 F.count(F.lit(1)).alias("n_distinct"),
                 F.count_if(F.col("_n") > 1).alias("n_groups_repeated"),
