@@ -3,9 +3,10 @@
 import pytest
 
 from shoplake.operators.cleaning import distinct_rows, row_counts
+from shoplake.plans.roundtrips import compare
 
 
-@pytest.mark.parametrize("group", [distinct_rows, row_counts])
+@pytest.mark.parametrize("group", [distinct_rows, row_counts, lambda df: compare(df, df, by=["id"])])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, capsys, group):
     table = spark.createDataFrame([("1", "a"), ("1", "a"), ("2", None), ("2", None)], "id string, label string")
     found = group(table)
