@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.plans.warehouse import Snapshot
+from shoplake.session import new_work_dir
+from shoplake.sources.files import parquet_scan, parquet_sink
 
 LAST_DATE = dt.date(2026, 4, 4)
 WEEK = 7
@@ -41,12 +43,16 @@ def weekday_profile(sales: DataFrame, start: dt.date) -> DataFrame:
 def forecast_demand(fct: DataFrame, last_date: dt.date = LAST_DATE) -> DataFrame:
     """Actual and forecast quantity of every product, for the week up to ``last_date`` and the week after it.
 
-    The forecast of the past week uses only sales before that week.  One
-    aggregation per product gives its levels and actual quantities.
+    The forecast of the past week uses only sales before that week.  The order
+    lines are read once: their sums per product and day are written to the
+    shared work folder, and all else is computed from them.
     """
-    sales = fct.where(
+    lines = fct.where(
         F.col("product_id").isNotNull() & F.col("quantity").isNotNull() & (F.col("order_date") <= F.lit(last_date))
     )
+    path = new_work_dir(fct.sparkSession, "daily-sales")
+    parquet_sink(lines.groupBy("product_id", "order_date").agg(F.sum("quantity").alias("quantity")), path)
+    sales = parquet_scan(fct.sparkSession, path)
     test, coming = last_date - dt.timedelta(WEEK - 1), last_date + dt.timedelta(1)
 
     def days(start: dt.date, known: bool) -> list[Column]:

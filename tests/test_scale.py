@@ -1,10 +1,16 @@
 """Order lines are read once and grouped a shuffle partition at a time, on made-up rows."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.operators.cleaning import distinct_rows, row_counts
+from shoplake.plans.forecast import forecast_demand
 from shoplake.plans.roundtrips import compare
 
+DAY = dt.date(2026, 4, 1)
+
 
 @pytest.mark.parametrize("group", [distinct_rows, row_counts, lambda df: compare(df, df, by=["id"])])
 def test_rows_are_dealt_out_before_they_are_grouped(spark, capsys, group):
@@ -15,3 +21,11 @@ def test_rows_are_dealt_out_before_they_are_grouped(spark, capsys, group):
     found.explain()
     below_last_exchange = capsys.readouterr().out.rsplit("Exchange hashpartitioning", 1)[1]
     assert "Aggregate" not in below_last_exchange
+
+
+def test_the_forecast_reads_order_lines_once(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    spark.createDataFrame([(7, DAY, 2), (7, DAY, 3)], "product_id int, order_date date, quantity int").write.parquet(path)
+    forecast = forecast_demand(spark.read.parquet(path))
+    assert [r.actual_quantity for r in forecast.where(F.col("date") == DAY).collect()] == [5]
+    assert not [f for f in forecast.inputFiles() if str(tmp_path) in f]
