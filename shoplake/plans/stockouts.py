@@ -13,6 +13,8 @@ from shoplake.plans.feed import validate_replies
 from shoplake.plans.history import history_pairs
 from shoplake.plans.reference_sql import FCT_OOS_ALL_DATES_SQL, REPLY_CHECK_SQL, typed_sql
 from shoplake.plans.warehouse import Snapshot
+from shoplake.session import new_work_dir
+from shoplake.sources.files import parquet_scan, parquet_sink
 
 
 def covered_dates(replies: DataFrame) -> DataFrame:
@@ -41,7 +43,10 @@ def lost_sales(fct: DataFrame, history: DataFrame, covered: DataFrame) -> DataFr
         .select("product_id", "date", F.lit(True).alias("is_out")).distinct()
         .join(covered, "date")
     )
-    days = out.join(sold, ["product_id", "date"], "full")
+    # Written once, since both the rates and the periods are computed from it.
+    path = new_work_dir(fct.sparkSession, "stock-out-days")
+    parquet_sink(out.join(sold, ["product_id", "date"], "full"), path)
+    days = parquet_scan(fct.sparkSession, path)
     in_stock = F.col("is_out").isNull()
     products = days.groupBy("product_id").agg(
         F.coalesce(F.sum(F.when(in_stock, F.col("sold"))), F.lit(0)).alias("in_stock_quantity"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.cleaning import distinct_rows, row_counts
 from shoplake.plans.forecast import forecast_demand
 from shoplake.plans.roundtrips import compare
+from shoplake.plans.stockouts import lost_sales
 
 DAY = dt.date(2026, 4, 1)
 
@@ -29,3 +30,13 @@ def test_the_forecast_reads_order_lines_once(spark, tmp_path):
     forecast = forecast_demand(spark.read.parquet(path))
     assert [r.actual_quantity for r in forecast.where(F.col("date") == DAY).collect()] == [5]
     assert not [f for f in forecast.inputFiles() if str(tmp_path) in f]
+
+
+def test_lost_sales_read_order_lines_once(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    spark.createDataFrame([(7, DAY, 2), (7, DAY, 3)], "product_id int, order_date date, quantity int").write.parquet(path)
+    history = spark.createDataFrame([(7, DAY)], "product_id int, date date")
+    covered = spark.createDataFrame([(DAY, 1)], "date date, position int")
+    lost = lost_sales(spark.read.parquet(path), history, covered)
+    assert [r.sold_quantity for r in lost.collect()] == [5]
+    assert not [f for f in lost.inputFiles() if str(tmp_path) in f]
