@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,17 +19,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from shoplake.llm.batches import releasing
 from shoplake.llm.piece_encode import MARKER, read_model
 from shoplake.llm.token_counts import vocabulary
+from shoplake.session import new_work_dir
 from shoplake.sources.snapshot import read_raw
 
 UNDETERMINED = "und"
 #: Words of up to so many letters are scored many at once, longer ones one by one.
 SHORT_LETTERS, WORDS_AT_ONCE = 24, 4_000
 TABLE_WORDS = 200_000
-DOCUMENTS_PER_LANGUAGE = 2_000
+#: Each task of a fitting round gets about so many distinct words.
+TASK_WORDS = 100_000
 ROUNDS = 2
 #: A text is in no known language if its log-likelihood per letter is so far below that of 99% of the labelled texts.
 FAR_BELOW = 1.0
@@ -39,6 +43,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 _UNKNOWN = 1e-7
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PREDICTED = "doc_id long, lang_pred string, score double"
+_FOUND = [StructField("_lang", StringType()), StructField("_score", DoubleType()), StructField("_fit", DoubleType())]
 
 
 def words_of(text: str | None) -> list[str]:
@@ -100,12 +105,13 @@ class PieceLattice:
             return total
         rest = np.zeros_like(ways)
         rest[sizes, np.arange(len(marked))] = expect / total
-        used = np.zeros_like(odds)
+        uses = []
         for at, size, inside, piece in reversed(steps):
             share = odds[piece] * rest[at + size, inside]
             rest[at, inside] += share
-            np.add.at(used, piece, share * ways[at, inside])
-        return used
+            uses.append(share * ways[at, inside])
+        piece, use = np.concatenate([step[3] for step in reversed(steps)]), np.concatenate(uses)
+        return np.stack([np.bincount(piece, use[:, k], len(odds)) for k in range(use.shape[1])], axis=1)
 
     def follow(self, word: str, odds: np.ndarray, expect: np.ndarray | None = None) -> np.ndarray:
         """The logarithm of :meth:`forward` for one word of any length, or its expected uses.
@@ -169,22 +175,40 @@ class LanguageModel:
     odds: np.ndarray
 
 
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _parts(batches):
+        counts = Counter(
+            (language, word)
+            for language, text in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+            for word in words_of(text)
+        )
+        languages, words = zip(*counts, strict=True) if counts else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(languages, pa.string()), pa.array(words, pa.string()), pa.array(counts.values(), pa.int64())],
+            names=["lang", "word", "n"],
+        )
+
+
+def word_counts(known: DataFrame) -> DataFrame:
+    """``lang, word, n``: how often each word occurs in all texts of a language."""
+    found = known.select("lang", "text").mapInArrow(releasing(_count_words), "lang string, word string, n long")
+    return found.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+
+
 def _expected(lattice: PieceLattice, model: LanguageModel):
     names = {language: k for k, language in enumerate(model.languages)}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = np.zeros_like(model.odds)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                counts: dict[str, np.ndarray] = {}
-                for language, text in zip(*(c.to_pylist() for c in whole.slice(at, 500).columns), strict=True):
-                    for word in words_of(text):
-                        if word not in counts:
-                            counts[word] = np.zeros(len(names))
-                        counts[word][names[language]] += 1
-                if counts:
-                    words = sorted(counts, key=len)
-                    used += lattice.expected_uses(words, model.odds, np.array([counts[w] for w in words]))
+        for batch in _parts(batches, WORDS_AT_ONCE):
+            own: dict[str, list[tuple[str, int]]] = {}
+            for language, word, n in zip(*(batch.column(c).to_pylist() for c in ("lang", "word", "n")), strict=True):
+                own.setdefault(language, []).append((word, n))
+            for language, counts in own.items():
+                counts.sort(key=lambda c: len(c[0]))
+                words, k = [word for word, _ in counts], names[language]
+                weights = np.array([[n] for _, n in counts], dtype=float)
+                used[:, [k]] += lattice.expected_uses(words, model.odds[:, [k]], weights)
         piece, language = np.nonzero(used)
         yield pa.RecordBatch.from_arrays(
             [pa.array(piece), pa.array(language), pa.array(used[piece, language])], names=["piece", "language", "uses"]
@@ -193,39 +217,28 @@ def _expected(lattice: PieceLattice, model: LanguageModel):
     return run
 
 
-def _labelled_sample(known: DataFrame, documents_per_language: int) -> tuple[list[tuple[str, int]], DataFrame]:
-    """All languages with their number of rows, and (``lang``, ``text``) of about so many rows of each."""
+def fit_languages(known: DataFrame, lattice: PieceLattice, rounds: int = ROUNDS) -> LanguageModel:
+    """Fit piece probabilities on all rows of (``lang``, ``text``).
+
+    The words of every text are counted once, and each round reads the counts.
+    What reaches the driver is one number per piece and language.  Rows with a
+    null language or text are ignored.
+    """
     known = known.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = sorted((r["lang"], r["count"]) for r in known.groupBy("lang").count().collect())
-    chance = F.lit(0.0)
-    for language, count in sizes:
-        chance = F.when(F.col("lang") == language, min(1.0, documents_per_language / count)).otherwise(chance)
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < chance * 1_000_000
-    return sizes, known.where(drawn).select("lang", "text")
-
-
-def fit_languages(
-    known: DataFrame,
-    lattice: PieceLattice,
-    documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
-    rounds: int = ROUNDS,
-) -> LanguageModel:
-    """Fit piece probabilities on rows of (``doc_id``, ``lang``, ``text``).
-
-    About ``documents_per_language`` rows of each language, chosen by a hash of
-    their id, are read in full.  What reaches the driver is one number per
-    piece and language.  Rows with a null language or text are ignored.
-    """
-    sizes, sample = _labelled_sample(known, documents_per_language)
     languages, counts = [s[0] for s in sizes], np.array([s[1] for s in sizes], dtype=float)
     pieces = len(lattice.pieces)
     even = np.array([100.0 ** -len(p) for p in lattice.pieces] + [_UNKNOWN])
     model = LanguageModel(languages, np.log(counts / max(counts.sum(), 1)), np.tile(even[:, None], len(languages)))
     if not languages:
         return model
+    spark, path = known.sparkSession, new_work_dir(known.sparkSession, "language-words")
+    word_counts(known).write.parquet(path)
+    words = spark.read.parquet(path)
+    words = words.repartition(1 + words.count() // TASK_WORDS).sortWithinPartitions("lang")
     for _ in range(rounds):
         uses = np.zeros((pieces + 1, len(languages)))
-        found = sample.mapInArrow(releasing(_expected(lattice, model)), "piece long, language long, uses double")
+        found = words.mapInArrow(releasing(_expected(lattice, model)), "piece long, language long, uses double")
         for piece, language, n in found.groupBy("piece", "language").agg(F.sum("uses")).collect():
             uses[piece, language] = n
         odds = (uses[:-1] + 0.05) / (uses[:-1].sum(axis=0) + 0.05 * pieces)
@@ -288,36 +301,27 @@ def _predict(lattice: PieceLattice, model: LanguageModel):
     return run
 
 
-def _fits(lattice: PieceLattice, model: LanguageModel):
+def _with_fits(lattice: PieceLattice, model: LanguageModel, names: list[str]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = LanguageIdentifier(lattice, model)
         for batch in _parts(batches):
-            languages, _, fits = identifier.identify(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(fits, pa.float64())], names=["lang", "fit"])
+            languages, odds, fits = identifier.identify(batch.column("text").to_pylist())
+            found = [pa.array(languages, pa.string()), pa.array(odds, pa.float64()), pa.array(fits, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=names)
 
     return run
 
 
-def least_fits(known: DataFrame, lattice: PieceLattice, model: LanguageModel) -> dict[str, float]:
-    """The fit that a text needs to count as one in a language, from rows of (``doc_id``, ``lang``, ``text``)."""
-    _, sample = _labelled_sample(known, DOCUMENTS_PER_LANGUAGE)
-    fits = sample.mapInArrow(releasing(_fits(lattice, model)), "lang string, fit double")
-    return {r["lang"]: r["low"] - FAR_BELOW for r in fits.groupBy("lang").agg(F.percentile_approx("fit", 0.01).alias("low")).collect()}
-
+def least_fits(identified: DataFrame) -> dict[str, float]:
+    """The fit that a text needs to count as one in a language, from all labelled rows of (``lang``, ``text``, ``_lang``, ``_fit``)."""
+    labelled = identified.where("lang IS NOT NULL AND text IS NOT NULL")
+    low = F.percentile_approx("_fit", 0.01).alias("low")
+    return {r["_lang"]: r["low"] - FAR_BELOW for r in labelled.groupBy("_lang").agg(low).collect()}
 
-def _recognised(lattice: PieceLattice, model: LanguageModel, least_score: float, least_fit: dict[str, float]):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        identifier = LanguageIdentifier(lattice, model)
-        for batch in _parts(batches):
-            texts = batch.column("text").to_pylist()
-            if model.languages:
-                found = zip(*identifier.identify(texts), strict=True)
-                keep = [x != UNDETERMINED and p >= least_score and fit >= least_fit.get(x, -np.inf) for x, p, fit in found]
-            else:
-                keep = [bool(words_of(t)) for t in texts]
-            yield batch.filter(pa.array(keep, pa.bool_()))
 
-    return run
+def _with_letters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _parts(batches):
+        yield batch.filter(pa.array([bool(words_of(t)) for t in batch.column("text").to_pylist()], pa.bool_()))
 
 
 def identify_languages(docs: DataFrame, lattice: PieceLattice, model: LanguageModel) -> DataFrame:
@@ -344,8 +348,17 @@ def reject_unknown_languages(docs: DataFrame, model_bytes: bytes, least_score: f
     """
     lattice = PieceLattice(vocabulary(model_bytes))
     model = fit_languages(docs, lattice)
-    least_fit = least_fits(docs, lattice, model) if model.languages else {}
-    return docs.mapInArrow(releasing(_recognised(lattice, model, least_score, least_fit)), docs.schema)
+    if not model.languages:
+        return docs.mapInArrow(releasing(_with_letters), docs.schema)
+    schema = StructType([*docs.schema, *_FOUND])
+    path = new_work_dir(docs.sparkSession, "languages")
+    docs.mapInArrow(releasing(_with_fits(lattice, model, schema.names)), schema).write.parquet(path)
+    identified = docs.sparkSession.read.parquet(path)
+    fits = F.lit(True)
+    for language, least in least_fits(identified).items():
+        fits = F.when(F.col("_lang") == language, F.col("_fit") >= least).otherwise(fits)
+    known = (F.col("_lang") != UNDETERMINED) & (F.col("_score") >= least_score)
+    return identified.where(known & fits).drop(*[field.name for field in _FOUND])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

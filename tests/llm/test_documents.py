@@ -300,6 +300,17 @@ def test_only_texts_in_no_known_language_are_rejected(spark, sf001):
     assert {r.doc_id for r in language_id.reject_unknown_languages(unlabelled, model).collect()} == {-1, -2, -3}
 
 
+def test_languages_are_learned_from_every_labelled_text(spark):
+    # Made-up texts, each with a word of its own.
+    texts = [f"the {'a' * (1 + i % 9)} w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(5000)]
+    table = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    found = {r.word: r.n for r in language_id.word_counts(table).collect()}
+    assert found == Counter(word for t in texts for word in t.split())
+    fits = table.select("lang", "text", F.lit("en").alias("_lang"), (-F.col("doc_id")).cast("double").alias("_fit"))
+    least = language_id.least_fits(fits)["en"] + language_id.FAR_BELOW
+    assert abs(least + 4950) <= 1
+
+
 def test_the_mix_keeps_good_text_and_leaves_toxic_text_out(spark):
     # Made-up texts: "vile" and its inflected forms mark the toxic ones; one in five labels is held back.
     rows = []
