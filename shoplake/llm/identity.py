@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from shoplake.session import new_work_dir
 
+#: Bits of the filter that keeps rows without a partner out of a shuffle: 8 MB, whatever the number of ids.
+FILTER_BITS = 1 << 26
+_CHUNK_BITS = 15  # one bitmap of Spark's has 2 ** 15 bits
+
 #: From rows and the name of their id column to a table with that column.
 Operator = Callable[[DataFrame, str], DataFrame]
 
@@ -55,9 +59,42 @@ def per_row(rows: DataFrame, id_column: str, operator: Operator, id_results: Ite
     return result.select(columns)
 
 
+def split_by_ids(rows: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose ``key`` may be in the only column of ``ids``, and those for which it is not.
+
+    Every id sets one bit of a filter of fixed size, which is all that is
+    broadcast.  So a join with few ids has to shuffle few rows; the more ids,
+    the more rows without a partner are in the first part as well.
+    """
+    slot = lambda column: F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(FILTER_BITS))
+    chunk = lambda column: F.shiftright(slot(column), _CHUNK_BITS)
+    place = lambda column: slot(column).bitwiseAND(F.lit((1 << _CHUNK_BITS) - 1))
+    chunk_name, bits_name = new_name(rows, "_chunk"), new_name(rows, "_bits")
+    only = ids.columns[0]
+    bitmaps = (
+        ids.select(chunk(only).alias(chunk_name), place(only).alias("place"))
+        .repartition(chunk_name)
+        .groupBy(chunk_name)
+        .agg(F.bitmap_construct_agg("place").alias(bits_name))
+    )
+    found = rows.join(F.broadcast(bitmaps), chunk(key) == F.col(chunk_name), "left")
+    byte = F.substring(F.col(bits_name), (F.shiftright(place(key), 3) + 1).cast("int"), F.lit(1))
+    bit = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), place(key).bitwiseAND(F.lit(7)).cast("int"))
+    is_set = F.coalesce(bit == 1, F.lit(False))
+    return found.where(is_set).select(rows.columns), found.where(~is_set).select(rows.columns)
+
+
 def kept_rows(rows: DataFrame, id_column: str, operator: Operator) -> DataFrame:
-    """The rows for which the operator's column ``kept`` holds; columns stay as they are."""
+    """The rows for which the operator's column ``kept`` holds; columns stay as they are.
+
+    The ids of the other rows are written to the shared folder; rows that are
+    surely not among them stay where they are.
+    """
     numbered, key = own_ids(rows, id_column)
-    name = new_name(numbered, "_kept_id")
-    kept = operator(numbered, key).where("kept").select(F.col(key).alias(name))
-    return numbered.join(kept, F.col(key) == F.col(name), "left_semi").select(rows.columns)
+    name = new_name(numbered, "_dropped_id")
+    path = new_work_dir(rows.sparkSession, "dropped-rows")
+    operator(numbered, key).where(~F.col("kept")).select(F.col(key).cast("long").alias(name)).write.parquet(path)
+    dropped = rows.sparkSession.read.schema(f"{name} long").parquet(path)
+    unsure, kept = split_by_ids(numbered, key, dropped)
+    unsure = unsure.join(dropped, F.col(key) == F.col(name), "left_anti")
+    return kept.unionByName(unsure).select(rows.columns)

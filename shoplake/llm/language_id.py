@@ -17,11 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from shoplake.llm.batches import releasing
+from shoplake.llm.identity import kept_rows
 from shoplake.llm.piece_encode import MARKER, read_model
 from shoplake.llm.token_counts import vocabulary
 from shoplake.session import new_work_dir
@@ -302,12 +304,15 @@ def _predict(lattice: PieceLattice, model: LanguageModel):
 
 
 def _with_fits(lattice: PieceLattice, model: LanguageModel, names: list[str]):
+    """Rows (id, ``lang``, ``text``) with what was found; an empty text stands for every text from here on."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identifier = LanguageIdentifier(lattice, model)
         for batch in _parts(batches):
             languages, odds, fits = identifier.identify(batch.column("text").to_pylist())
             found = [pa.array(languages, pa.string()), pa.array(odds, pa.float64()), pa.array(fits, pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=names)
+            emptied = pc.utf8_slice_codeunits(batch.column("text"), 0, 0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column("lang"), emptied, *found], names=names)
 
     return run
 
@@ -339,7 +344,9 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def reject_unknown_languages(docs: DataFrame, model_bytes: bytes, least_score: float = 0.5) -> DataFrame:
+def reject_unknown_languages(
+    docs: DataFrame, model_bytes: bytes, least_score: float = 0.5, id_column: str = "doc_id"
+) -> DataFrame:
     """``docs`` whose language is recognised with a probability of at least ``least_score``; columns stay.
 
     Texts that fit their most likely language far worse than labelled texts do
@@ -350,15 +357,19 @@ def reject_unknown_languages(docs: DataFrame, model_bytes: bytes, least_score: f
     model = fit_languages(docs, lattice)
     if not model.languages:
         return docs.mapInArrow(releasing(_with_letters), docs.schema)
-    schema = StructType([*docs.schema, *_FOUND])
-    path = new_work_dir(docs.sparkSession, "languages")
-    docs.mapInArrow(releasing(_with_fits(lattice, model, schema.names)), schema).write.parquet(path)
-    identified = docs.sparkSession.read.parquet(path)
-    fits = F.lit(True)
-    for language, least in least_fits(identified).items():
-        fits = F.when(F.col("_lang") == language, F.col("_fit") >= least).otherwise(fits)
-    known = (F.col("_lang") != UNDETERMINED) & (F.col("_score") >= least_score)
-    return identified.where(known & fits).drop(*[field.name for field in _FOUND])
+
+    def recognised(numbered: DataFrame, key: str) -> DataFrame:
+        rows, path = numbered.select(key, "lang", "text"), new_work_dir(docs.sparkSession, "languages")
+        schema = StructType([*rows.schema, *_FOUND])
+        rows.mapInArrow(releasing(_with_fits(lattice, model, schema.names)), schema).write.parquet(path)
+        identified = docs.sparkSession.read.parquet(path)
+        fits = F.lit(True)
+        for language, least in least_fits(identified).items():
+            fits = F.when(F.col("_lang") == language, F.col("_fit") >= least).otherwise(fits)
+        known = (F.col("_lang") != UNDETERMINED) & (F.col("_score") >= least_score)
+        return identified.select(key, F.coalesce(known & fits, F.lit(False)).alias("kept"))
+
+    return kept_rows(docs, id_column, recognised)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.batches import hash_words, mix, releasing, runs
 from shoplake.llm.components import connected_components, join_to_one
-from shoplake.llm.identity import kept_rows, per_row
+from shoplake.llm.identity import kept_rows, per_row, split_by_ids
 from shoplake.session import new_work_dir
 from shoplake.sources.snapshot import read_raw
 
@@ -216,12 +216,15 @@ def _verify(words: int, percent: int):
     return run
 
 
-def _links(texts: DataFrame, members: DataFrame, total: int, words: int, percent: int, block_shingles: int) -> DataFrame:
-    """Verified links (``a``, ``b``) within the bands of up to ``total`` rows (``doc_id``, ``n_shingles``, ``band``, ``root``)."""
+def _units(members: DataFrame, total: int, block_shingles: int) -> DataFrame:
+    """What to compare in one piece: rows (``doc_id``, ``root``, ``unit``) for the members of bands.
+
+    ``members`` has up to ``total`` rows (``doc_id``, ``n_shingles``, ``band``, ``root``).
+    """
     # One unit per pair of blocks; a band of at most two blocks is a single unit.
     blocks = F.ceil(2 * F.sum("n_shingles") / F.lit(block_shingles)).cast("long")
     sizes = members.groupBy("band").agg(F.when(blocks > 2, blocks).otherwise(1).alias("blocks"), F.count("*").alias("n"))
-    units = (
+    return (
         join_to_one(members, sizes, "band", total)
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -229,8 +232,13 @@ def _links(texts: DataFrame, members: DataFrame, total: int, words: int, percent
             F.col("doc_id"), "root", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("unit")
         )
     )
+
+
+def _links(texts: DataFrame, units: DataFrame, words: int, percent: int) -> DataFrame:
+    """Verified links (``a``, ``b``) within the units; texts outside of all units stay where they are."""
+    compared, _ = split_by_ids(texts, "doc_id", units.select("doc_id"))
     return (
-        texts.join(units, "doc_id")
+        compared.join(units, "doc_id")
         .repartition("unit")
         .sortWithinPartitions("unit")
         .mapInArrow(releasing(_verify(words, percent)), "a long, b long")
@@ -285,7 +293,9 @@ def _unique_groups(
     total = candidates.count()
 
     def verified(members: DataFrame, name: str) -> DataFrame:
-        _links(texts, members, total, words, percent, block_shingles).write.parquet(f"{path}/{name}")
+        _units(members, total, block_shingles).write.parquet(f"{path}/{name}-units")
+        units = spark.read.schema("doc_id long, root long, unit long").parquet(f"{path}/{name}-units")
+        _links(texts, units, words, percent).write.parquet(f"{path}/{name}")
         return spark.read.schema("a long, b long").parquet(f"{path}/{name}")
 
     largest = candidates.groupBy("doc_id", "n_shingles").agg(F.max(F.struct("n", "band")).alias("top"))

@@ -5,6 +5,7 @@ import itertools
 import math
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import (
     exact_dedup,
+    identity,
     language_id,
     mixing,
     near_dedup,
@@ -21,6 +23,7 @@ from shoplake.llm import (
     sharding,
     token_counts,
 )
+from shoplake.session import shared_root
 from tests.conftest import data_dir, duck_over, rows_of, sql_rows
 
 BASE = [f"word{i}" for i in range(60)]
@@ -343,3 +346,23 @@ def test_all_domains_have_their_target_shares_by_held_out_labels(spark):
     shares = dict(tokens.collect())
     for domain, target in mixing.TARGETS.items():
         assert shares[domain] / sum(shares.values()) == pytest.approx(target, abs=0.02)
+
+
+def test_only_rows_that_may_be_among_the_ids_are_joined(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    ids = spark.createDataFrame([(i,) for i in (0, 7, 19_999, 50_000, None)], "id long")
+    unsure, absent = (part.collect() for part in identity.split_by_ids(rows, "doc_id", ids))
+    assert {0, 7, 19_999} <= {r.doc_id for r in unsure} and len(unsure) < 50
+    assert len(unsure) + len(absent) == 20_000 and not {r.doc_id for r in unsure} & {r.doc_id for r in absent}
+
+
+@pytest.mark.parametrize("operator", [ALL[-1], exact_dedup.drop_exact_copies, near_dedup.drop_near_copies])
+def test_no_copy_of_the_texts_stays_in_the_shared_folder(spark, operator):
+    # Made-up texts that hardly compress.
+    texts = [" ".join(hashlib.sha256(f"{i} {k}".encode()).hexdigest() for k in range(50)) for i in range(400)]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    root = Path(shared_root(spark).removeprefix("file:"))
+    before = set(root.iterdir())
+    operator(table).count()
+    left = sum(f.stat().st_size for new in set(root.iterdir()) - before for f in new.rglob("*") if f.is_file())
+    assert left < sum(map(len, texts)) / 3
