@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators.cleaning import distinct_rows, row_counts
+from shoplake.operators.cleaning import distinct_rows, gather_copies, row_counts
 from shoplake.plans.forecast import forecast_demand
 from shoplake.plans.roundtrips import compare
 from shoplake.plans.stockouts import lost_sales
@@ -24,6 +24,14 @@ def test_rows_are_dealt_out_before_they_are_grouped(spark, capsys, group):
     assert "Aggregate" not in below_last_exchange
 
 
+def test_a_large_table_is_grouped_in_more_tasks(spark):
+    table = spark.range(1000).selectExpr("id", "id % 3 AS label")
+    parallel = spark.sparkContext.defaultParallelism
+    found = gather_copies(table, rows=20 * parallel, rows_at_once=10)
+    assert found.rdd.getNumPartitions() == 2 * parallel
+    assert found.dropDuplicates().count() == 1000
+
+
 def test_the_forecast_reads_order_lines_once(spark, tmp_path):
     path = str(tmp_path / "lines")
     spark.createDataFrame([(7, DAY, 2), (7, DAY, 3)], "product_id int, order_date date, quantity int").write.parquet(path)
