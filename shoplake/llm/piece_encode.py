@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,7 @@ class ChunkEncoder:
             if not (m.is_byte(i) or m.is_control(i) or m.is_unknown(i) or m.is_unused(i))
         }
         self.table: dict[str, tuple[str, str, int]] = {}
+        self.long: list[str] = []
 
     def chunks(self, text: str) -> list[str]:
         return _CHUNK.findall(MARKER + text.replace(" ", MARKER)) if text else []
@@ -67,28 +69,30 @@ class ChunkEncoder:
                 text = self.model.decode([self.blank, *ids])
             yield " ".join(map(str, ids)), text, len(ids)
 
-    def look_up(self, chunks: list[list[str]]) -> dict[str, tuple[str, str, int]]:
-        """The segmented chunks of all lists; short ones stay in the table for later texts."""
+    def look_up(self, chunks: list[list[str]]) -> None:
+        """Put the segmented chunks of all lists into the table, where short ones stay for later texts."""
         if len(self.table) > TABLE_CHUNKS:
             self.table = {}
+        for chunk in self.long:
+            self.table.pop(chunk, None)
         new = list(set().union(*chunks) - self.table.keys())
-        long = [c for c in new if len(c) > LONG_CHUNK]
-        new = [c for c in new if len(c) <= LONG_CHUNK]
+        self.long = [c for c in new if len(c) > LONG_CHUNK]
         self.table.update(zip(new, self.segment(new), strict=True))
-        return {**self.table, **dict(zip(long, self.segment(long), strict=True))} if long else self.table
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, str, int]]:
         """Per text: its ids with the end id last, as text; the decoded text; the number of ids."""
         end = str(self.model.eos_id())
         chunks = [self.chunks(t) for t in texts]
-        table = self.look_up(chunks)
+        self.look_up(chunks)
+        table = self.table
         for own in chunks:
             found = [table[c] for c in own]
             decoded = "".join([f[1] for f in found])
             yield " ".join([*[f[0] for f in found], end]), decoded[1:], sum([f[2] for f in found]) + 1
 
 
-def _texts(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[tuple[pa.Array, list[str]]]:
+def _texts(batches: Iterable[pa.RecordBatch], rows: int = 100) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Ids and texts, few at a time: while they are encoded, their chunks take many times their size."""
     for whole in batches:
         for at in range(0, whole.num_rows, rows):
             batch = whole.slice(at, rows)
@@ -100,9 +104,10 @@ def _encode(model: bytes):
         encoder = ChunkEncoder(model)
         for ids, texts in _texts(batches):
             out = list(encoder.encode(texts))
-            numbers = [list(map(int, o[0].split())) for o in out]
+            numbers = np.fromstring(" ".join([o[0] for o in out]), dtype=np.int32, sep=" ")
+            ends = np.cumsum([0, *(o[2] for o in out)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(numbers, pa.list_(pa.int32())), pa.array([o[1] for o in out], pa.string())],
+                [ids, pa.ListArray.from_arrays(ends, numbers), pa.array([o[1] for o in out], pa.string())],
                 names=["doc_id", "ids", "decoded"],
             )
 

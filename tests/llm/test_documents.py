@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -190,6 +191,13 @@ def test_scores(docs, order, shard_tokens):
         assert r.score == pytest.approx(sum(map(math.log10, chances)), abs=rounding)
 
 
+def test_few_texts_are_encoded_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(250), "text": ["a few words", None] * 125})
+    found = list(piece_encode._encode(piece_encode.read_model())([batch]))
+    assert max(f.num_rows for f in found) <= 100
+    assert [n for f in found for n in f["doc_id"].to_pylist()] == list(range(250))
+
+
 def test_pieces_are_those_of_the_library(docs):
     library = sentencepiece.SentencePieceProcessor(model_proto=piece_encode.read_model())
     for r in piece_encode.encode_pieces(docs, piece_encode.read_model()).collect():
