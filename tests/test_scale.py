@@ -32,6 +32,13 @@ def test_a_large_table_is_grouped_in_more_tasks(spark):
     assert found.dropDuplicates().count() == 1000
 
 
+def test_a_very_large_table_is_dealt_out_without_collecting_splits_in_memory(spark):
+    table = spark.range(1000).selectExpr("id", "id % 3 AS label")
+    found = gather_copies(table, rows=1_000_000, rows_at_once=10)
+    assert found.rdd.getNumPartitions() == 200  # with more, tasks sort the rows they read in memory before writing them
+    assert found.dropDuplicates().count() == 1000
+
+
 def test_the_forecast_reads_order_lines_once(spark, tmp_path):
     path = str(tmp_path / "lines")
     spark.createDataFrame([(7, DAY, 2), (7, DAY, 3)], "product_id int, order_date date, quantity int").write.parquet(path)
