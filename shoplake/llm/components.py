@@ -29,8 +29,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     below the smallest neighbour it knows until all trees have depth one.  The
     smallest neighbour is a partial aggregate and is joined back by
     :func:`join_to_one`, so a node with very many links never meets in one
-    task.  Each step is cut off with ``checkpoint()``; nothing but a few sums
-    per round reaches the driver.
+    task.  Each step is cut off with ``checkpoint()``; nothing but a few counts
+    per round reaches the driver, and no round follows once the trees are flat.
     Links with a null end or with equal ends are ignored; no links give no rows.
     """
     edges = (
@@ -39,16 +39,21 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         .distinct()
         .checkpoint()
     )
-    seen, now = None, (edges.count(), None)
-    while now != seen:
-        seen = now
-        both = _large_star(edges, 2 * now[0]).checkpoint()
+    while not _is_flat(edges):
+        both = _large_star(edges, 2 * edges.count()).checkpoint()
         edges = _small_star(both, both.count()).checkpoint()
-        now = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
     roots = edges.select(F.col("root").alias("node"), F.col("root")).distinct()
     return edges.unionByName(roots)
 
 
+def _is_flat(edges: DataFrame) -> bool:
+    """Whether every node of distinct ``edges`` has one root, which hangs below no other."""
+    below = F.struct(F.col("node").alias("id"), F.lit(1).alias("hangs"))
+    above = F.struct(F.col("root").alias("id"), F.lit(0).alias("hangs"))
+    ends = edges.select(F.inline(F.array(below, above))).groupBy("id").agg(F.sum("hangs").alias("roots"), F.count("*").alias("n"))
+    return ends.where((F.col("roots") > 0) & (F.col("n") > 1)).isEmpty()
+
+
 def _large_star(edges: DataFrame, total: int) -> DataFrame:
     """Hang every larger neighbour of a node below the node's smallest neighbour."""
     both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))

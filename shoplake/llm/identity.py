@@ -87,14 +87,23 @@ def split_by_ids(rows: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame,
 def kept_rows(rows: DataFrame, id_column: str, operator: Operator) -> DataFrame:
     """The rows for which the operator's column ``kept`` holds; columns stay as they are.
 
-    The ids of the other rows are written to the shared folder; rows that are
-    surely not among them stay where they are.
+    Only ids are shuffled, and few rows besides: the ids of dropped rows are
+    written to the shared folder, and rows that are surely not among them stay
+    where they are.  Of the others, those that only share a bit of the filter
+    with a dropped row are few, and are found by their ids.
     """
+    spark = rows.sparkSession
     numbered, key = own_ids(rows, id_column)
-    name = new_name(numbered, "_dropped_id")
-    path = new_work_dir(rows.sparkSession, "dropped-rows")
-    operator(numbered, key).where(~F.col("kept")).select(F.col(key).cast("long").alias(name)).write.parquet(path)
-    dropped = rows.sparkSession.read.schema(f"{name} long").parquet(path)
+    name = new_name(numbered, "_other_id")
+    path = new_work_dir(spark, "dropped-rows")
+
+    def written(ids: DataFrame, part: str) -> DataFrame:
+        ids.select(F.col(key).cast("long").alias(name)).write.parquet(f"{path}/{part}")
+        return spark.read.schema(f"{name} long").parquet(f"{path}/{part}")
+
+    dropped = written(operator(numbered, key).where(~F.col("kept")), "dropped")
     unsure, kept = split_by_ids(numbered, key, dropped)
-    unsure = unsure.join(dropped, F.col(key) == F.col(name), "left_anti")
+    mistaken = written(unsure.select(key).join(dropped, F.col(key) == F.col(name), "left_anti"), "mistaken")
+    unsure, _ = split_by_ids(unsure, key, mistaken)
+    unsure = unsure.join(mistaken, F.col(key) == F.col(name), "left_semi")
     return kept.unionByName(unsure).select(rows.columns)

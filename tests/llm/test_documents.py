@@ -14,6 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from shoplake.llm import (
+    components,
     exact_dedup,
     identity,
     language_id,
@@ -364,6 +365,36 @@ def test_only_rows_that_may_be_among_the_ids_are_joined(spark):
     assert len(unsure) + len(absent) == 20_000 and not {r.doc_id for r in unsure} & {r.doc_id for r in absent}
 
 
+@pytest.mark.parametrize("bits", [identity.FILTER_BITS, 1 << 16])
+def test_rows_stay_where_they_are_when_others_are_dropped(spark, monkeypatch, bits):
+    compared = []
+
+    def split(*parts):
+        compared.append(split_by_ids(*parts))
+        return compared[-1]
+
+    split_by_ids = identity.split_by_ids
+    monkeypatch.setattr(identity, "FILTER_BITS", bits)
+    monkeypatch.setattr(identity, "split_by_ids", split)
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    kept = identity.kept_rows(rows, "doc_id", lambda d, key: d.select(key, (F.col(key) % 4 > 0).alias("kept")))
+    assert {r.doc_id for r in kept.collect()} == {i for i in range(20_000) if i % 4}
+    assert compared[-1][0].count() < 3_000  # of 5,000 dropped rows and those that share a bit with one
+
+
+def test_flat_trees_need_no_further_round(spark, monkeypatch):
+    links = spark.createDataFrame([(2, 1), (1, 3), (3, 1), (9, 5), (None, 5)], "a long, b long")
+    monkeypatch.setattr(components, "_large_star", None)
+    found = {tuple(r) for r in components.connected_components(links).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1), (5, 5), (9, 5)}
+
+
+def test_chains_of_links_end_at_their_smallest_id(spark):
+    chain = [(i, i + 1) for i in range(1, 40)] + [(60, 50), (60, 55), (55, 70)]
+    found = {tuple(r) for r in components.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
+    assert found == {(i, 1) for i in range(1, 41)} | {(i, 50) for i in (50, 55, 60, 70)}
+
+
 @pytest.mark.parametrize("operator", [ALL[-1], exact_dedup.drop_exact_copies, near_dedup.drop_near_copies])
 def test_no_copy_of_the_texts_stays_in_the_shared_folder(spark, operator):
     # Made-up texts that hardly compress.
