@@ -10,6 +10,8 @@ from shoplake.functions import feed as J
 from shoplake.plans import feed
 from shoplake.plans.history import HistoryStore, day_pairs
 
+#: Tasks that share the records of one run date in a batch, each of which writes one file.
+FILES_PER_DATE = 4
 REPLIES_SCHEMA = "reply_id bigint, run_date date, fetched_at timestamp, status int, body string"
 
 
@@ -47,9 +49,13 @@ def quarantine_stream(replies: DataFrame) -> DataFrame:
 
 
 def start_silver(replies: DataFrame, silver: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append distinct records to ``silver`` partitioned by run_date (file sink, exactly once)."""
+    """Append distinct records to ``silver`` partitioned by run_date (file sink, exactly once).
+
+    Records are dealt out by date first, since every task writes a file for each date it has.
+    """
+    part = F.pmod(F.xxhash64("product_id"), F.lit(FILES_PER_DATE))
     writer = (
-        silver_records_stream(replies).writeStream.format("parquet")
+        silver_records_stream(replies).repartition("run_date", part).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint).partitionBy("run_date").outputMode("append")
     )
     if available_now:

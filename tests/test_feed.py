@@ -1,6 +1,7 @@
 """Feed validation, records, lateness and the out-of-stock history."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from shoplake.plans import feed
 from shoplake.plans import history as H
 from shoplake.plans.reports import OOS_HISTORY_SQL
 from shoplake.session import new_work_dir
+from shoplake.streaming import feed as feed_stream
 from tests.conftest import assert_same, duck_over, rows_of
 
 CASES = {
@@ -86,3 +88,15 @@ def test_stream_batches_are_put_together(spark, monkeypatch):
         store.add_batch(pairs(n), n)
     assert rows_of(store.history()) == {(n, day, day, day, 1): 1 for n in range(8)} | {(None, None, day, day, 1): 1}
     assert store._numbered("batches_to") == [3, 6]
+
+
+def test_a_batch_adds_few_files_to_a_run_date(spark, tmp_path):
+    day = dt.date(2026, 4, 1)
+    # Made-up answers of the feed.
+    bodies = [json.dumps([{"product_id": 10 * i + k, "date": "2026-04-01"} for k in range(10)]) for i in range(20)]
+    rows = [(i, day, dt.datetime(2026, 4, 1, 8), 200, body) for i, body in enumerate(bodies)]
+    spark.createDataFrame(rows, feed_stream.REPLIES_SCHEMA).write.parquet(str(tmp_path / "landing"))
+    replies = feed_stream.replies_stream(spark, str(tmp_path / "landing"))
+    feed_stream.start_silver(replies, str(tmp_path / "silver"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "silver")).distinct().count() == 200
+    assert len(list((tmp_path / "silver/run_date=2026-04-01").glob("*.parquet"))) <= feed_stream.FILES_PER_DATE
